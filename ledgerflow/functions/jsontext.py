@@ -26,12 +26,25 @@ FLAT_OBJECT = r'\{(?:[^{}\[\]"]++|' + JSON_STRING_TOKEN + r')*+\}'
 
 
 def json_string(col: Column) -> Column:
-    """The JSON string literal for a text column (``"null"`` for NULL)."""
+    """The JSON string literal for a text column (``"null"`` for NULL).
+
+    Text without quotes, backslashes or control characters is only wrapped in
+    quotes; other text goes through the JVM JSON writer. Pass the finished
+    document through :func:`python_escapes` to match Python's spelling of
+    control-character escapes.
+    """
     text = F.to_json(F.array(col))
-    text = F.substring(text, F.lit(2), F.length(text) - 2)
+    escaped = F.substring(text, F.lit(2), F.length(text) - 2)
+    plain = F.concat(F.lit('"'), col, F.lit('"'))
+    return F.when(col.isNull(), F.lit("null")).when(col.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(plain)
+
+
+def python_escapes(document: Column) -> Column:
+    """Lower-case the hex digits of ``\\u00XX`` escapes, as Python writes them."""
+    fixed = document
     for code in _UPPER_HEX_ESCAPES:
-        text = F.regexp_replace(text, r'(?<!\\)((?:\\\\)*+)\\u' + code, r'$1\\u' + code.lower())
-    return text
+        fixed = F.regexp_replace(fixed, r'(?<!\\)((?:\\\\)*+)\\u' + code, r'$1\\u' + code.lower())
+    return F.when(document.contains("\\u00"), fixed).otherwise(document)
 
 
 def json_integer_or_string(col: Column) -> Column:
@@ -52,7 +65,7 @@ def sorted_object(fields: dict[str, Column], skip_nulls: bool = True) -> Column:
         if not skip_nulls:
             value = F.coalesce(value, F.lit("null"))
         parts.append(F.concat(F.lit('"' + key + '": '), value))
-    return F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))
+    return python_escapes(F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}")))
 
 
 def canonical_flat_object(raw: Column) -> Column:

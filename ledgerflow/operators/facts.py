@@ -115,14 +115,18 @@ def account_usage_daily(staged_events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_feature_usage_count"),
         F.min("event_timestamp").alias("first_event_at"), F.max("event_timestamp").alias("last_event_at"))
     users = (staged_events.where(F.col("user_id").isNotNull()).select(*keys, "user_id").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("active_users")))
+             .groupBy(F.col("account_id").alias("_u_account"), F.col("event_date").alias("_u_date"))
+             .agg(F.count(F.lit(1)).alias("active_users")))
     sessions = (staged_events.where(F.col("session_id").isNotNull()).select(*keys, "session_id").distinct()
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions")))
-    joined = (base.join(users, [base[k].eqNullSafe(users[k]) for k in keys], "left").drop(*[users[k] for k in keys])
-              .join(sessions, [base[k].eqNullSafe(sessions[k]) for k in keys], "left")
-              .drop(*[sessions[k] for k in keys]))
+                .groupBy(F.col("account_id").alias("_s_account"), F.col("event_date").alias("_s_date"))
+                .agg(F.count(F.lit(1)).alias("sessions")))
+    joined = (base
+              .join(users, F.col("account_id").eqNullSafe(F.col("_u_account"))
+                    & F.col("event_date").eqNullSafe(F.col("_u_date")), "left")
+              .join(sessions, F.col("account_id").eqNullSafe(F.col("_s_account"))
+                    & F.col("event_date").eqNullSafe(F.col("_s_date")), "left"))
     return joined.select(
-        *[base[k] for k in keys], "total_events",
+        *keys, "total_events",
         F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
         F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
         *[name for name, _ in ACCOUNT_DAY_TYPE_COUNTS],

@@ -77,7 +77,7 @@ def recurring_revenue_monthly(spine: DataFrame, subscriptions: DataFrame, plans:
         F.count_distinct(F.when(active, F.col("subscription_id"))).alias("active_subscriptions"),
         F.sum(F.when(billable, F.col("monthly_price"))).alias("mrr"),
     )
-    return F.broadcast(spine).join(per_month, "metric_month", "left").select(
+    return spine.join(per_month, "metric_month", "left").select(
         "metric_month",
         F.coalesce("active_accounts", F.lit(0)).cast("bigint").alias("active_accounts"),
         F.coalesce("active_subscriptions", F.lit(0)).cast("bigint").alias("active_subscriptions"),

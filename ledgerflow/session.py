@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,7 +33,7 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the runtime-settable defaults to an existing session."""
     for key, value in SESSION_DEFAULTS.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
