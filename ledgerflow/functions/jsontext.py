@@ -89,3 +89,53 @@ def flat_objects(array_text: Column) -> Column:
 
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
+
+
+def flat_object_pairs(raw: Column) -> Column:
+    """``array<struct<k, v>>`` of the (quoted key, value token) pairs of a flat JSON object."""
+    keys = F.regexp_extract_all(raw, F.lit(_PAIR), 1)
+    values = F.regexp_extract_all(raw, F.lit(_PAIR), 2)
+    return F.arrays_zip(keys.alias("k"), values.alias("v"))
+
+
+def merged_object(raw: Column, extra: dict[str, Column]) -> Column:
+    """A flat object's text merged with extra serialized fields, keys sorted.
+
+    Extra fields replace same-named fields of the object; a NULL extra value
+    is written as ``null``.
+    """
+    extra_keys = ['"' + k + '"' for k in extra]
+    kept = F.filter(flat_object_pairs(raw), lambda p: ~p["k"].isin(extra_keys))
+    added = F.array(*[F.struct(F.lit('"' + k + '"').alias("k"), F.coalesce(v, F.lit("null")).alias("v"))
+                      for k, v in extra.items()])
+    pairs = F.array_sort(F.concat(kept, added))
+    rendered = F.transform(pairs, lambda p: F.concat(p["k"], F.lit(": "), p["v"]))
+    return python_escapes(F.concat(F.lit("{"), F.array_join(rendered, ", "), F.lit("}")))
+
+
+def python_datetime_text(col: Column) -> Column:
+    """Python's ``str()`` of a date-time: ``YYYY-MM-DD HH:MM:SS`` plus ``.ffffff`` when nonzero."""
+    micros = F.unix_micros(col.cast("timestamp")) % F.lit(1_000_000)
+    fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
+    return F.concat(F.date_format(col, "yyyy-MM-dd HH:mm:ss"), fraction)
+
+
+def python_value_json(col: Column, dtype) -> Column:
+    """A column value as Python's ``json.dumps(..., default=str)`` writes it.
+
+    Strings are JSON strings; decimals, dates and date-times are their ``str``
+    text as a JSON string; integers and booleans are bare; NULL is ``null``.
+    """
+    from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegralType, StringType,
+                                   TimestampNTZType, TimestampType)
+    if isinstance(dtype, StringType):
+        return json_string(col)
+    if isinstance(dtype, (IntegralType, BooleanType)):
+        return F.coalesce(col.cast("string"), F.lit("null"))
+    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        text = python_datetime_text(col)
+    elif isinstance(dtype, (DecimalType, DateType)):
+        text = col.cast("string")
+    else:
+        raise TypeError(f"no JSON text rule for {dtype}")
+    return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("null"))
