@@ -186,3 +186,14 @@ def stage_product_events(events: DataFrame) -> DataFrame:
     """
     distinct = events.select(*EVENT_FIELDS).distinct()
     return type_events(distinct)
+
+
+def stage_product_events_with_lineage(events: DataFrame) -> DataFrame:
+    """:func:`stage_product_events` plus ``source_file_path``, the first file that delivered the event.
+
+    First is by ``source_file`` then ``line_number``; the choice is a
+    ``min_by`` inside the same aggregate that removes the re-sends.
+    """
+    first = F.min_by("source_file", F.struct("source_file", "line_number")).alias("source_file_path")
+    distinct = events.groupBy(*EVENT_FIELDS).agg(first)
+    return type_events(distinct, keep=["source_file_path"])
