@@ -85,3 +85,11 @@ def dashboard_totals(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
     return rp.dashboard_totals(b.product_usage_daily(), b.marketing_roi_monthly(), b.sales_commissions_monthly())
 
 
+
+
+def campaign_touch_attribution(spark: SparkSession, source_dir: str, window_days: int = 90) -> DataFrame:
+    """Won deals and revenue per campaign and month by first and last touch within the window."""
+    from ledgerflow.operators.attribution import campaign_touch_attribution as cta
+    from ledgerflow.sources.crm import crm_records
+    records = crm_records(open_sources(spark, source_dir).crm_pages)
+    return cta(st.stage_crm_entity(records, "opportunities"), st.stage_crm_entity(records, "leads"), window_days)

@@ -91,34 +91,43 @@ def _money(key: str) -> Column:
     return _text(key).try_cast(MONEY)
 
 
-# Output columns of each staged CRM entity: (column, expression over the record).
-CRM_ENTITY_COLUMNS: dict[str, list[tuple[str, Column]]] = {
+# Output columns of each staged CRM entity: (column, record key, type).
+# Types: text as delivered; date 'YYYY-MM-DD'; time 'YYYY-MM-DDTHH:MM:SSZ'
+# read as a local date-time; money decimal(12,2); percent decimal(5,2).
+CRM_ENTITY_FIELDS: dict[str, list[tuple[str, str, str]]] = {
     "campaigns": [
-        ("campaign_id", _text("campaign_id")), ("campaign_name", _text("campaign_name")),
-        ("channel", _text("channel")), ("target_segment", _text("target_segment")),
-        ("start_date", _date("start_date")), ("end_date", _date("end_date")), ("updated_at", _time("updated_at")),
+        ("campaign_id", "campaign_id", "text"), ("campaign_name", "campaign_name", "text"),
+        ("channel", "channel", "text"), ("target_segment", "target_segment", "text"),
+        ("start_date", "start_date", "date"), ("end_date", "end_date", "date"), ("updated_at", "updated_at", "time"),
     ],
     "leads": [
-        ("lead_id", _text("lead_id")), ("campaign_id", _text("campaign_id")),
-        ("company_name", _text("company_name")), ("email", _text("email")), ("country", _text("country")),
-        ("lead_source", _text("lead_source")), ("lead_status", _text("status")),
-        ("created_at", _time("created_at")), ("updated_at", _time("updated_at")),
+        ("lead_id", "lead_id", "text"), ("campaign_id", "campaign_id", "text"),
+        ("company_name", "company_name", "text"), ("email", "email", "text"), ("country", "country", "text"),
+        ("lead_source", "lead_source", "text"), ("lead_status", "status", "text"),
+        ("created_at", "created_at", "time"), ("updated_at", "updated_at", "time"),
     ],
     "opportunities": [
-        ("opportunity_id", _text("opportunity_id")), ("account_id", _text("account_id")),
-        ("lead_id", _text("lead_id")), ("campaign_id", _text("campaign_id")),
-        ("sales_rep_id", _text("sales_rep_id")), ("opportunity_stage", _text("stage")),
-        ("amount", _money("amount")), ("probability", _text("probability").try_cast(DecimalType(5, 2))),
-        ("close_date", _date("close_date")), ("created_at", _time("created_at")),
-        ("updated_at", _time("updated_at")),
+        ("opportunity_id", "opportunity_id", "text"), ("account_id", "account_id", "text"),
+        ("lead_id", "lead_id", "text"), ("campaign_id", "campaign_id", "text"),
+        ("sales_rep_id", "sales_rep_id", "text"), ("opportunity_stage", "stage", "text"),
+        ("amount", "amount", "money"), ("probability", "probability", "percent"),
+        ("close_date", "close_date", "date"), ("created_at", "created_at", "time"),
+        ("updated_at", "updated_at", "time"),
     ],
     "marketing_spend": [
-        ("spend_id", _text("spend_id")), ("campaign_id", _text("campaign_id")),
-        ("spend_date", _date("spend_date")), ("amount", _money("amount")), ("currency", _text("currency")),
-        ("updated_at", _time("updated_at")),
+        ("spend_id", "spend_id", "text"), ("campaign_id", "campaign_id", "text"),
+        ("spend_date", "spend_date", "date"), ("amount", "amount", "money"), ("currency", "currency", "text"),
+        ("updated_at", "updated_at", "time"),
     ],
 }
 
+_READERS = {"text": _text, "date": _date, "time": _time, "money": _money,
+            "percent": lambda key: _text(key).try_cast(DecimalType(5, 2))}
+
+
+def crm_entity_columns(endpoint: str) -> list[Column]:
+    return [_READERS[kind](key).alias(name) for name, key, kind in CRM_ENTITY_FIELDS[endpoint]]
+
 
 def stage_crm_entity(records: DataFrame, endpoint: str) -> DataFrame:
     """Staged rows of one CRM endpoint from flattened records (see ``crm_records``).
@@ -127,8 +136,7 @@ def stage_crm_entity(records: DataFrame, endpoint: str) -> DataFrame:
     delivered it.
     """
     firsts = first_deliveries(records.where(F.col("endpoint") == endpoint))
-    cols = [expr.alias(name) for name, expr in CRM_ENTITY_COLUMNS[endpoint]]
-    return firsts.select(*cols, "record_hash", "batch_id")
+    return firsts.select(*crm_entity_columns(endpoint), "record_hash", "batch_id")
 
 
 def stage_crm_from_pages(pages: DataFrame, endpoint: str) -> DataFrame:
