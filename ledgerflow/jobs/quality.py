@@ -123,7 +123,7 @@ def check_suite(build: ModelBuild, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def run_check_suite(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    build = ModelBuild.new(spark, source_dir, "run_check_suite", as_of)
+    build = ModelBuild.new(spark, source_dir, "run_check_suite", as_of, persist_staging=True)
     return build.table("check_results", lambda: check_suite(build, as_of))
 
 

@@ -28,17 +28,31 @@ from ledgerflow.sources.tables import SourceTables
 class ModelBuild:
     """Lazily built, persisted models of one build run."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore, as_of: str):
+    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore, as_of: str,
+                 persist_staging: bool = True):
         apply_defaults(spark)
         self.spark = spark
         self.src = SourceTables(spark, source_dir)
         self.store = store
         self.as_of = as_of
+        self.persist_staging = persist_staging
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def new(cls, spark: SparkSession, source_dir: str, job: str, as_of: str) -> "ModelBuild":
-        return cls(spark, source_dir, TableStore.for_run(spark, job), as_of)
+    def new(cls, spark: SparkSession, source_dir: str, job: str, as_of: str,
+            persist_staging: bool = False) -> "ModelBuild":
+        """A build in a fresh folder. Single-mart jobs keep staged inputs lazy and
+        write only facts and marts; the daily build also persists staging,
+        which several marts and the data tests share."""
+        return cls(spark, source_dir, TableStore.for_run(spark, job), as_of, persist_staging)
+
+    def staging_table(self, name: str, make) -> DataFrame:
+        """A staged input: persisted when the build shares it, else a lazy plan."""
+        if self.persist_staging:
+            return self.table(name, make)
+        if name not in self._tables:
+            self._tables[name] = make()
+        return self._tables[name]
 
     def table(self, name: str, make, partition_by: list[str] | None = None) -> DataFrame:
         """Table ``name``: read it if this run already wrote it, else build and write it."""
@@ -58,13 +72,13 @@ class ModelBuild:
 
     def crm_records(self) -> DataFrame:
         """Flattened CRM records, written once: four entities and several marts read them."""
-        return self.table("crm_records", lambda: crm_records(self.src.crm_pages))
+        return self.staging_table("crm_records", lambda: crm_records(self.src.crm_pages))
 
     def staged_crm(self, endpoint: str) -> DataFrame:
-        return self.table(f"stg_{endpoint}", lambda: st.stage_crm_entity(self.crm_records(), endpoint))
+        return self.staging_table(f"stg_{endpoint}", lambda: st.stage_crm_entity(self.crm_records(), endpoint))
 
     def staged_events(self) -> DataFrame:
-        return self.table("stg_product_events", lambda: st.stage_product_events(self.src.product_events))
+        return self.staging_table("stg_product_events", lambda: st.stage_product_events(self.src.product_events))
 
     # -- facts --------------------------------------------------------------
     def fact_payments(self) -> DataFrame:
