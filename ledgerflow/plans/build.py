@@ -71,8 +71,9 @@ class ModelBuild:
         return st.stage_plans(self.src.plans)
 
     def crm_records(self) -> DataFrame:
-        """Flattened CRM records, written once: four entities and several marts read them."""
-        return self.staging_table("crm_records", lambda: crm_records(self.src.crm_pages))
+        """Flattened and hashed CRM records, always written once: parsing the pages is
+        the costly step, and four entities and several marts read the result."""
+        return self.table("crm_records", lambda: crm_records(self.src.crm_pages))
 
     def staged_crm(self, endpoint: str) -> DataFrame:
         return self.staging_table(f"stg_{endpoint}", lambda: st.stage_crm_entity(self.crm_records(), endpoint))
