@@ -93,3 +93,11 @@ def campaign_touch_attribution(spark: SparkSession, source_dir: str, window_days
     from ledgerflow.sources.crm import crm_records
     records = crm_records(open_sources(spark, source_dir).crm_pages)
     return cta(st.stage_crm_entity(records, "opportunities"), st.stage_crm_entity(records, "leads"), window_days)
+
+
+def compensation_plan_versions(spark: SparkSession, source_dir: str, base_rate: str = "0.05",
+                               accelerator_rate: str = "0.08") -> DataFrame:
+    """Quota plan versions per rep with their rates and a target audit."""
+    src = open_sources(spark, source_dir)
+    return cm.compensation_plan_versions(st.stage_sales_targets(src.sales_targets), st.stage_sales_reps(src.sales_reps),
+                                         base_rate, accelerator_rate)

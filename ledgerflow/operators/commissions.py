@@ -131,3 +131,55 @@ def sales_commissions_monthly(earnings: DataFrame, targets: DataFrame, reps: Dat
     )
 
 
+
+
+PLAN_VERSION_COLUMNS = [
+    "sales_rep_id", "sales_rep_name", "sales_team", "plan_version", "effective_from", "effective_to",
+    "target_revenue", "target_new_customers", "base_rate", "accelerator_rate", "target_months",
+    "months_without_target", "conflicting_target_months", "off_month_start_targets", "rep_is_active",
+]
+
+
+def compensation_plan_versions(targets: DataFrame, reps: DataFrame, base_rate: str = "0.05",
+                               accelerator_rate: str = "0.08") -> DataFrame:
+    """Versioned quota plans per rep, with the commission rates they apply and an audit of the targets.
+
+    A rep's plan changes when its monthly quota (target revenue and new
+    customers) changes: consecutive target months with the same quota form one
+    version, effective from its first month until the next version starts.
+    Target dates are read as their month. The audit columns count, per
+    version, the months of its effective span that have no target, the months with
+    two or more different targets (the commission mart gives each its own
+    row) and targets not dated on the 1st.
+    """
+    month = F.trunc("target_month", "month")
+    per_month = targets.where(F.col("sales_rep_id").isNotNull() & F.col("target_month").isNotNull()).groupBy(
+        "sales_rep_id", month.alias("month")).agg(
+        F.min_by(F.struct("target_revenue", "target_new_customers"), F.struct("target_revenue", "target_id"))
+        .alias("quota"),
+        (F.count_distinct(F.struct("target_revenue", "target_new_customers")) > 1).alias("conflict"),
+        F.count_if(F.dayofmonth("target_month") != 1).alias("off_start"))
+    w = Window.partitionBy("sales_rep_id").orderBy("month")
+    changed = F.coalesce(F.lag("quota").over(w) != F.col("quota"), F.lit(True))
+    numbered = per_month.withColumn("plan_version", F.sum(changed.cast("int")).over(w))
+    versions = numbered.groupBy("sales_rep_id", "plan_version").agg(
+        F.min("month").alias("effective_from"), F.max("month").alias("_last"),
+        F.first("quota").alias("quota"), F.count(F.lit(1)).alias("target_months"),
+        F.count_if("conflict").alias("conflicting_target_months"),
+        F.sum("off_start").alias("off_month_start_targets"))
+    vw = Window.partitionBy("sales_rep_id").orderBy("plan_version")
+    spanned = versions.withColumn("effective_to", F.lead("effective_from").over(vw))
+    span_end = F.coalesce(F.col("effective_to"), F.add_months(F.col("_last"), 1))
+    span_months = F.months_between(span_end, F.col("effective_from")).cast("int")
+    rep = reps.select(F.col("sales_rep_id").alias("_rep"), "sales_rep_name", F.col("team").alias("sales_team"),
+                      F.col("is_active").alias("rep_is_active"))
+    return spanned.join(rep, F.col("sales_rep_id") == F.col("_rep"), "left").select(
+        "sales_rep_id", "sales_rep_name", "sales_team", F.col("plan_version").cast("int"), "effective_from",
+        "effective_to", F.col("quota.target_revenue").cast(AMOUNT).alias("target_revenue"),
+        F.col("quota.target_new_customers").alias("target_new_customers"),
+        F.lit(Decimal(base_rate)).cast(RATE).alias("base_rate"),
+        F.lit(Decimal(accelerator_rate)).cast(RATE).alias("accelerator_rate"),
+        F.col("target_months").cast("bigint"),
+        (span_months - F.col("target_months")).cast("bigint").alias("months_without_target"),
+        F.col("conflicting_target_months").cast("bigint"), F.col("off_month_start_targets").cast("bigint"),
+        "rep_is_active")

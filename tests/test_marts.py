@@ -173,3 +173,19 @@ def test_usage_counts_a_shared_user_once_and_rates_need_accounts(spark):
     assert sorted(rows) == ["2026-01-01", "2026-01-02", "2026-01-03"]
     assert rows["2026-01-01"].active_users == 1 and rows["2026-01-01"].active_accounts == 2
     assert rows["2026-01-01"].activation_rate is None and rows["2026-01-02"].total_events == 0
+
+
+def test_plan_versions_follow_quota_changes(spark):
+    targets = spark.createDataFrame([
+        ("t1", "r1", dt.date(2026, 1, 1), D("100.00"), 1, None), ("t2", "r1", dt.date(2026, 2, 1), D("100.00"), 1, None),
+        ("t3", "r1", dt.date(2026, 4, 15), D("200.00"), 1, None),   # March missing; dated mid-month
+        ("t4", "r1", dt.date(2026, 5, 1), D("200.00"), 1, None), ("t5", "r1", dt.date(2026, 5, 1), D("300.00"), 1, None),
+    ], "target_id string, sales_rep_id string, target_month date, target_revenue decimal(12,2), "
+       "target_new_customers int, created_at timestamp_ntz")
+    reps = spark.createDataFrame([("r1", "Ann", "t", "x", None, False)],
+                                 "sales_rep_id string, sales_rep_name string, team string, region string, hire_date date, is_active boolean")
+    rows = cm.compensation_plan_versions(targets, reps).orderBy("plan_version").collect()
+    assert [(r.plan_version, str(r.effective_from), str(r.effective_to), r.target_revenue, r.target_months,
+             r.months_without_target, r.conflicting_target_months, r.off_month_start_targets) for r in rows] == [
+        (1, "2026-01-01", "2026-04-01", D("100.00"), 2, 1, 0, 0),
+        (2, "2026-04-01", "None", D("200.00"), 2, 0, 1, 1)]
