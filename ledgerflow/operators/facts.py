@@ -104,32 +104,27 @@ ACCOUNT_DAY_TYPE_COUNTS = [
 def account_usage_daily(staged_events: DataFrame) -> DataFrame:
     """Per ``(account_id, event_date)``: events, users, sessions, typed counts, usage, first/last time.
 
-    Distinct users and sessions are counted with two narrow pre-aggregations
-    joined back on the group key instead of one aggregate with two distinct
-    counts, which would replicate every row through an ``Expand``.
+    The events are reduced once to narrow (account, day, user, session) rows;
+    the two distinct counts then run over those reduced rows in the same
+    aggregate as the totals, so the deduplicated events are computed once and
+    the row replication of distinct aggregation only touches the narrow rows.
     """
     keys = ["account_id", "event_date"]
-    counts = [F.count_if(F.col("event_type") == t).alias(name) for name, t in ACCOUNT_DAY_TYPE_COUNTS]
-    base = staged_events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_events"), *counts,
-        F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_feature_usage_count"),
-        F.min("event_timestamp").alias("first_event_at"), F.max("event_timestamp").alias("last_event_at"))
-    users = (staged_events.where(F.col("user_id").isNotNull()).select(*keys, "user_id").distinct()
-             .groupBy(F.col("account_id").alias("_u_account"), F.col("event_date").alias("_u_date"))
-             .agg(F.count(F.lit(1)).alias("active_users")))
-    sessions = (staged_events.where(F.col("session_id").isNotNull()).select(*keys, "session_id").distinct()
-                .groupBy(F.col("account_id").alias("_s_account"), F.col("event_date").alias("_s_date"))
-                .agg(F.count(F.lit(1)).alias("sessions")))
-    joined = (base
-              .join(users, F.col("account_id").eqNullSafe(F.col("_u_account"))
-                    & F.col("event_date").eqNullSafe(F.col("_u_date")), "left")
-              .join(sessions, F.col("account_id").eqNullSafe(F.col("_s_account"))
-                    & F.col("event_date").eqNullSafe(F.col("_s_date")), "left"))
-    return joined.select(
-        *keys, "total_events",
-        F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
-        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-        *[name for name, _ in ACCOUNT_DAY_TYPE_COUNTS],
+    level1 = staged_events.groupBy(*keys, "user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        *[F.count_if(F.col("event_type") == t).alias(name) for name, t in ACCOUNT_DAY_TYPE_COUNTS],
+        F.sum("usage_count").alias("_usage"),
+        F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"))
+    base = level1.groupBy(*keys).agg(
+        F.sum("total_events").alias("total_events"),
+        F.count_distinct("user_id").alias("active_users"), F.count_distinct("session_id").alias("sessions"),
+        *[F.sum(name).alias(name) for name, _ in ACCOUNT_DAY_TYPE_COUNTS],
+        F.coalesce(F.sum("_usage"), F.lit(0)).cast("bigint").alias("total_feature_usage_count"),
+        F.min("_first").alias("first_event_at"), F.max("_last").alias("last_event_at"))
+    return base.select(
+        *keys, F.col("total_events").cast("bigint").alias("total_events"),
+        F.col("active_users").cast("bigint"), F.col("sessions").cast("bigint"),
+        *[F.col(name).cast("bigint").alias(name) for name, _ in ACCOUNT_DAY_TYPE_COUNTS],
         "total_feature_usage_count", "first_event_at", "last_event_at")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimals import ratio
@@ -36,29 +36,37 @@ ACTIVITY_COLUMNS = (["usage_date", "total_events", "active_accounts", "active_us
 def event_activity_daily(staged_events: DataFrame) -> DataFrame:
     """Per event date: events, active accounts and users, typed counts and qualified accounts.
 
-    Distinct counts are done in two levels: events are first reduced to one
-    row per (day, account) carrying its counts and flags, so the per-day
-    aggregate needs no row replication; users are reduced to (day, user)
-    separately because one user id can occur under many accounts.
+    The events are reduced once to narrow (day, account, user) rows carrying
+    counts and flags, and everything else is one chain over those rows: a
+    window marks each user's first row of the day (a user under two accounts
+    counts once), then a per-account and a per-day roll-up. The deduplicated
+    events are computed once and no aggregate replicates rows through an
+    ``Expand``.
     """
-    per_account = staged_events.groupBy("event_date", "account_id").agg(
+    level1 = staged_events.groupBy("event_date", "account_id", "user_id").agg(
         F.count(F.lit(1)).alias("total_events"),
         *[F.count_if(F.col("event_type") == t).alias(c) for c, t in DAILY_TYPE_COUNTS],
         *[F.max(F.col("event_type").isin(types)).alias("_f_" + c) for c, types in DAILY_ACCOUNT_FLAGS],
     )
+    first_of_user = Window.partitionBy("event_date", "user_id").orderBy(F.col("account_id").asc_nulls_first())
+    marked = level1.withColumn(
+        "_new_user", (F.col("user_id").isNotNull() & (F.row_number().over(first_of_user) == 1)).cast("int"))
+    per_account = marked.groupBy("event_date", "account_id").agg(
+        F.sum("total_events").alias("total_events"), F.sum("_new_user").alias("_users"),
+        *[F.sum(c).alias(c) for c, _ in DAILY_TYPE_COUNTS],
+        *[F.max("_f_" + c).alias("_f_" + c) for c, _ in DAILY_ACCOUNT_FLAGS],
+    )
     has_account = F.col("account_id").isNotNull()
     per_day = per_account.groupBy("event_date").agg(
         F.sum("total_events").alias("total_events"),
         F.count("account_id").alias("active_accounts"),
+        F.sum("_users").alias("active_users"),
         *[F.sum(c).alias(c) for c, _ in DAILY_TYPE_COUNTS],
         *[F.count_if(has_account & F.coalesce(F.col("_f_" + c), F.lit(False))).alias(c)
           for c, _ in DAILY_ACCOUNT_FLAGS],
     )
-    users = (staged_events.where(F.col("user_id").isNotNull()).select("event_date", "user_id").distinct()
-             .groupBy("event_date").agg(F.count(F.lit(1)).alias("active_users")))
-    joined = per_day.join(users, per_day["event_date"].eqNullSafe(users["event_date"]), "left")
-    return joined.select(
-        per_day["event_date"].alias("usage_date"),
+    return per_day.select(
+        F.col("event_date").alias("usage_date"),
         F.col("total_events").cast("bigint").alias("total_events"),
         F.col("active_accounts").cast("bigint").alias("active_accounts"),
         F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
@@ -80,7 +88,8 @@ def product_usage_daily(staged_events: DataFrame, accounts: DataFrame, as_of: st
     there are no accounts.
     """
     activity = event_activity_daily(staged_events)
-    spine = day_spine(staged_events, "event_date", "usage_date")
+    # The calendar spans the event dates, which are exactly the activity days.
+    spine = day_spine(activity, "usage_date", "usage_date")
     n_accounts = accounts.agg(F.count_distinct("account_id").alias("_n"))
     joined = spine.join(activity, "usage_date", "left").crossJoin(F.broadcast(n_accounts))
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ACTIVITY_COLUMNS[1:]}
