@@ -109,7 +109,7 @@ def product_usage_daily(staged_events: DataFrame, accounts: DataFrame, as_of: st
     )
 
 
-def approx_daily_active_users(staged_events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_daily_active_users(staged_events: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimates of daily distinct accounts and users.
 
     Sketches merge across partitions, so the cost is one pass with a small

@@ -189,3 +189,19 @@ def test_plan_versions_follow_quota_changes(spark):
              r.months_without_target, r.conflicting_target_months, r.off_month_start_targets) for r in rows] == [
         (1, "2026-01-01", "2026-04-01", D("100.00"), 2, 1, 0, 0),
         (2, "2026-04-01", "None", D("200.00"), 2, 0, 1, 1)]
+
+
+def test_approx_actives_within_five_percent_on_the_same_days(spark):
+    from pyspark.sql import functions as F
+    from ledgerflow.jobs import marts
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    approx = marts.approx_daily_active_users(spark, folder)
+    exact = marts.event_activity_daily(spark, folder)
+    joined = approx.join(exact, approx.event_date.eqNullSafe(exact.usage_date), "full")
+    worst = joined.select(
+        F.max(F.abs(F.col("approx_active_accounts") - F.col("active_accounts")) / F.greatest(F.col("active_accounts"), F.lit(1))),
+        F.max(F.abs(F.col("approx_active_users") - F.col("active_users")) / F.greatest(F.col("active_users"), F.lit(1))),
+        F.count_if(F.col("event_date").isNull() != F.col("usage_date").isNull()),
+        F.count_if((F.col("active_users") == 0) & (F.col("approx_active_users") != 0))).first()
+    assert worst[0] <= 0.05 and worst[1] <= 0.05 and worst[2] == 0 and worst[3] == 0
