@@ -30,6 +30,7 @@ def pretokens(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, n = block.data, len(block.data)
     cut = np.zeros(n + 1, bool)
     cut[:max(0, n - 1)] = _BLANK[data[:-1]] & _FIRM[data[1:]]
+    cut[np.maximum(block.offsets - 1, 0)] = False  # a run of blanks that ends a document is whole
     cut[block.offsets] = True
     places = np.flatnonzero(cut)
     return places[:-1], places[1:], np.searchsorted(places, block.offsets)

@@ -187,7 +187,9 @@ def _shards(length: int):
             again = _repeats(stretches)
             yield _batch(_span_rows(stretches[again], stretches["start"][again], stretches["count"][again]), *_SPANS)
             order = np.flatnonzero(~again)
-            order = order[np.lexsort((stretches["start"][order], stretches["key"][order], stretches["doc_id"][order], stretches["anchor"][order]))]
+            # By anchor, and within it in corpus order; rows that repeat a document count once.
+            place = stretches[["anchor", "doc_id", "key", "start"]][order]
+            order = order[np.unique(place, return_index=True)[1]]
             anchors = stretches["anchor"][order]
             alike = anchors[1:] == anchors[:-1]
             order = order[np.append(alike, False) | np.append(False, alike)] if len(order) > 1 else order[:0]
