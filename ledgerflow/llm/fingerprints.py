@@ -84,8 +84,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     placed = keyed.toDF("own_id", "text", "own_key").join(
         order.withColumnsRenamed({"doc_id": "doc_id", "text_key": "doc_key"}), key("own", "doc"))
     own = with_sketch(placed.select("own_id", "own_key", "n_chars", "text"), "text", "sketch")
-    following = with_sketch(placed.dropDuplicates(["own_id", "own_key"]), "text", "next_sketch").select(
+    following = with_sketch(placed, "text", "next_sketch").select(
         "before_id", "before_key", "next_sketch", F.expr("substring(text, 1, cast(before_chars div 4 as int))").alias("head"))
+    following = following.dropDuplicates(["before_id", "before_key"])
     both = own.join(following, key("own", "before"))
     both = both.withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 4 as int)), head)")).drop("text", "head")
     both = with_sketch(both, "edited", "edited_sketch")
