@@ -76,18 +76,24 @@ def _by_document(ids: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, list
     return ids[cuts], [anchors[a:b].tobytes() for a, b in zip(cuts, ends)]
 
 
+def _short(anchor: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to ask whether an anchor repeats, as a wrong yes only sends a stretch for nothing."""
+    return (anchor >> np.uint64(32)).astype(np.uint32)
+
+
 def _anchor_rows(length: int, buckets: int):
     """Ask about every anchor once per block; anchors that repeat within the block are answered at once."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in ta.blocks(batches, size=8 * ta.BLOCK_BYTES):
+        for block in ta.blocks(batches, size=2 * ta.BLOCK_BYTES):
             ids = block.rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             _, _, doc, anchor = _stretches(block, length)
+            anchor = _short(anchor)
             _, first, number, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
             shared = counts[number] > 1
             found, packed = _by_document(ids[doc[shared]], anchor[shared])
             rows = [(int(key) % buckets, int(key), None, value) for key, value in zip(found, packed)]
             rows += [(bucket, None, ids[doc[part]].tobytes(), anchor[part].tobytes())
-                     for bucket, part in _split(first, (anchor % np.uint64(buckets)).astype(np.int64), buckets)]
+                     for bucket, part in _split(first, anchor.astype(np.int64) % buckets, buckets)]
             yield _batch(rows, ("bucket", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary()), ("anchors", pa.binary()))
     return run
 
@@ -105,7 +111,7 @@ def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         known = group.filter(group.column("doc_id").is_valid()).select(["doc_id", "anchors"]).combine_chunks()
         yield from known.to_batches()
         ids = np.frombuffer(b"".join(asked.column("ids").to_pylist()), np.int64)
-        anchors = np.frombuffer(b"".join(asked.column("anchors").to_pylist()), np.uint64)
+        anchors = np.frombuffer(b"".join(asked.column("anchors").to_pylist()), np.uint32)
         _, number, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = counts[number] > 1
         yield _batch(list(zip(*_by_document(ids[shared], anchors[shared]))), *fields)
@@ -143,7 +149,7 @@ def _stretch_rows(length: int, buckets: int):
         for block in ta.blocks(batches):
             first, count, doc, anchor = _stretches(block, length)
             cuts = np.searchsorted(doc, np.arange(block.rows.num_rows + 1))
-            shared = np.concatenate([np.isin(anchor[a:b], np.frombuffer(packed, np.uint64)) for a, b, packed in
+            shared = np.concatenate([np.isin(_short(anchor[a:b]), np.frombuffer(packed, np.uint32)) for a, b, packed in
                                      zip(cuts[:-1], cuts[1:], block.rows.column("anchors").to_pylist())])
             first, count, doc, anchor = first[shared], count[shared], doc[shared], anchor[shared]
             found = np.empty(len(first), _STRETCH)
