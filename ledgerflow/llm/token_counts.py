@@ -14,7 +14,7 @@ from .pretokens import PieceEncoder, pretokens
 from .tables import corpus_table, runs, tokenizer_path
 
 #: Text whose pre-tokens are counted together before they are shuffled.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 TOKEN_LIMIT = 2048
 
 _ROWS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("texts", pa.binary()), ("sizes", pa.binary()),

@@ -16,7 +16,7 @@ from .repair import Shard, compress
 from .tables import corpus_table, shared_store, tokenizer_path
 
 #: Text whose ids make one shard; a longer document is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 END_ID = 2
 
 
