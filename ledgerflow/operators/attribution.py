@@ -22,19 +22,18 @@ from ledgerflow.functions.decimals import AMOUNT
 DAY = 86400
 
 
-def latest_opportunities(opportunities: DataFrame) -> DataFrame:
-    """One row per opportunity id: the staged version with the latest ``updated_at``."""
-    w = Window.partitionBy("opportunity_id").orderBy(F.col("updated_at").desc_nulls_last(),
-                                                    F.col("record_hash").asc())
-    return (opportunities.where(F.col("opportunity_id").isNotNull()).withColumn("_n", F.row_number().over(w))
+def latest_versions(records: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the staged version with the latest ``updated_at``."""
+    w = Window.partitionBy(key).orderBy(F.col("updated_at").desc_nulls_last(), F.col("record_hash").asc())
+    return (records.where(F.col(key).isNotNull()).withColumn("_n", F.row_number().over(w))
             .where(F.col("_n") == 1).drop("_n"))
 
 
 def account_touches(opportunities: DataFrame, leads: DataFrame) -> DataFrame:
     """Distinct (account_id, campaign_id, touch_at) touches from opportunities and their leads."""
-    opps = latest_opportunities(opportunities)
+    opps = latest_versions(opportunities, "opportunity_id")
     own = opps.select("account_id", "campaign_id", F.col("created_at").alias("touch_at"))
-    lead_rows = leads.select(F.col("lead_id").alias("_lead"), F.col("campaign_id").alias("_lead_campaign"),
+    lead_rows = latest_versions(leads, "lead_id").select(F.col("lead_id").alias("_lead"), F.col("campaign_id").alias("_lead_campaign"),
                              F.col("created_at").alias("_lead_at"))
     via_lead = opps.join(lead_rows, F.col("lead_id") == F.col("_lead")).select(
         "account_id", F.col("_lead_campaign").alias("campaign_id"), F.col("_lead_at").alias("touch_at"))
@@ -45,7 +44,7 @@ def account_touches(opportunities: DataFrame, leads: DataFrame) -> DataFrame:
 
 def won_deals(opportunities: DataFrame) -> DataFrame:
     """Won opportunities (latest version) with their close time (end of the close day) and amount."""
-    opps = latest_opportunities(opportunities).where(
+    opps = latest_versions(opportunities, "opportunity_id").where(
         (F.col("opportunity_stage") == "closed_won") & F.col("account_id").isNotNull())
     close_day = F.coalesce(F.col("close_date"), F.to_date("created_at"))
     return opps.select("opportunity_id", "account_id", close_day.alias("close_date"),
@@ -80,13 +79,16 @@ def touch_attribution(opportunities: DataFrame, leads: DataFrame, window_days: i
 
 
 def campaign_touch_attribution(opportunities: DataFrame, leads: DataFrame, window_days: int = 90) -> DataFrame:
-    """Won deals and revenue per campaign and close month, credited by first and by last touch."""
+    """Won deals and revenue per campaign and close month, credited by first and by last touch.
+
+    Deals without a touch in the window are counted under a NULL campaign, so each model adds up to all won revenue.
+    """
     per_deal = touch_attribution(opportunities, leads, window_days)
     month = F.trunc("close_date", "month")
-    first = per_deal.where(F.col("first_touch_campaign_id").isNotNull()).select(
+    first = per_deal.select(
         F.col("first_touch_campaign_id").alias("campaign_id"), month.alias("metric_month"),
         F.lit("first_touch").alias("model"), "won_amount")
-    last = per_deal.where(F.col("last_touch_campaign_id").isNotNull()).select(
+    last = per_deal.select(
         F.col("last_touch_campaign_id").alias("campaign_id"), month.alias("metric_month"),
         F.lit("last_touch").alias("model"), "won_amount")
     return first.unionByName(last).groupBy("campaign_id", "metric_month", "model").agg(

@@ -40,7 +40,7 @@ def month_accurate_mrr(history: DataFrame, plans: DataFrame, first_month: str =
                        last_month: str = "2026-06-01") -> DataFrame:
     """Active subscriptions and MRR per month from the version in effect at each month's end."""
     in_effect = versions_at_month_end(history, first_month, last_month).where(covers_month())
-    priced = in_effect.join(F.broadcast(plans.select("plan_id", "monthly_price")), "plan_id", "left")
+    priced = in_effect.join(plans.select("plan_id", "monthly_price"), "plan_id", "left")
     active = F.col("subscription_status").isin(ACTIVE_STATUSES)
     billable = F.col("subscription_status").isin(BILLABLE_STATUSES)
     per_month = priced.groupBy("metric_month").agg(
@@ -57,7 +57,7 @@ def account_mrr_monthly(history: DataFrame, plans: DataFrame, first_month: str,
     """Month-accurate MRR per (account, month), over billable covering versions."""
     in_effect = versions_at_month_end(history, first_month, last_month).where(
         covers_month() & F.col("subscription_status").isin(BILLABLE_STATUSES) & F.col("account_id").isNotNull())
-    priced = in_effect.join(F.broadcast(plans.select("plan_id", "monthly_price")), "plan_id", "left")
+    priced = in_effect.join(plans.select("plan_id", "monthly_price"), "plan_id", "left")
     return priced.groupBy("account_id", "metric_month").agg(
         F.coalesce(F.sum("monthly_price"), F.lit(0)).cast(AMOUNT).alias("mrr"))
 

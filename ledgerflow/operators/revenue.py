@@ -66,10 +66,10 @@ def recurring_revenue_monthly(spine: DataFrame, subscriptions: DataFrame, plans:
     """Active accounts, active subscriptions and MRR for each spine month.
 
     Uses each subscription's current status and plan price (no proration, no
-    currency conversion). Plans are a fixed-size lookup and are broadcast.
+    currency conversion).
     """
     covered = subscription_months(subscriptions, spine).join(
-        F.broadcast(plans.select("plan_id", "monthly_price")), "plan_id", "left")
+        plans.select("plan_id", "monthly_price"), "plan_id", "left")
     active = F.col("subscription_status").isin(ACTIVE_STATUSES)
     billable = F.col("subscription_status").isin(BILLABLE_STATUSES)
     per_month = covered.groupBy("metric_month").agg(

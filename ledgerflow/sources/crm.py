@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.jsontext import canonical_flat_object, flat_objects, sha256_hex
 from ledgerflow.functions.timetext import local_datetime
-from ledgerflow.sources.tables import spread
 
 # The id key of each CRM endpoint.
 ENDPOINT_ID_KEYS = {
@@ -78,7 +77,7 @@ def crm_records(pages: DataFrame) -> DataFrame:
     and ``record_hash``: SHA-256 of the record with sorted keys and Python's
     default separators, values as delivered.
     """
-    flat = flatten_pages(spread(pages))
+    flat = flatten_pages(pages.repartition("page_id"))
     return flat.select(
         "page_id", "record_index", "endpoint", "batch_id", "fetched_at", "record", "record_map",
         record_id(F.col("endpoint"), F.col("record_map")).alias("record_id"),

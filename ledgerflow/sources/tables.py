@@ -85,17 +85,3 @@ class SourceTables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self[name]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when a scan yields fewer splits.
-
-    A source stored as a few large files (or one row group) scans in a few
-    tasks; a round-robin repartition then lets hashing and parsing use every
-    core. Sources with at least as many splits as cores are left as they are,
-    so large inputs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

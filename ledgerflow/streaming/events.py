@@ -2,7 +2,8 @@
 
 Landed files are read with an explicit schema (the landed event table: 13
 event fields as text plus ``source_file`` and ``line_number``), oldest first.
-Arrival order is the date in the file path, then the file, then the line.
+Arrival order is the date in the file path, then the file, then the line;
+files may be read in any order.
 
 Both sinks are ``foreachBatch`` functions that commit each micro-batch to a
 :mod:`ledgerflow.plans.versioned` table under the batch's epoch, so a batch
@@ -12,30 +13,28 @@ stream checkpoint every event is applied exactly once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
 from ledgerflow.operators.facts import ACCOUNT_DAY_TYPE_COUNTS
 from ledgerflow.operators.staging import type_events
 from ledgerflow.plans.event_fact import EventFact
 from ledgerflow.plans.versioned import PartitionedFact
-from ledgerflow.sources.tables import EVENT_FIELDS, SCHEMAS
+from ledgerflow.sources.tables import SCHEMAS
 
-_FILE_DATE = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+def _run_key(checkpoint: str, epoch: int) -> str:
+    """Names a micro-batch of one stream; a stream with another checkpoint counts its batches anew."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-epoch-{epoch}"
 
 
 def landed_events(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of landed event rows with their arrival keys ``arrival_date`` (from the path)."""
-    stream = (spark.readStream.schema(SCHEMAS["product_events"]).option("maxFilesPerTrigger", files_per_batch)
+    """A stream of landed event rows."""
+    return (spark.readStream.schema(SCHEMAS["product_events"]).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
-    return stream.withColumn("arrival_date", F.regexp_extract("source_file", _FILE_DATE, 1).try_cast("date"))
-
-
-def arrival_order():
-    """Arrival keys, earliest first: file date, file, line."""
-    return [F.col("arrival_date"), F.col("source_file"), F.col("line_number")]
 
 
 def event_fact_stream(spark: SparkSession, landing_dir: str, fact_path: str, checkpoint: str,
@@ -44,9 +43,9 @@ def event_fact_stream(spark: SparkSession, landing_dir: str, fact_path: str, che
     fact = EventFact(spark, fact_path)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        typed = type_events(batch, keep=["source_file", "line_number", "arrival_date"])
-        typed = typed.withColumn("source_file_path", F.col("source_file"))
-        fact.upsert(typed, f"epoch-{epoch}", arrival_order())
+        typed = type_events(batch, keep=["source_file", "line_number"]).withColumnsRenamed(
+            {"source_file": "source_file_path", "line_number": "source_line"})
+        fact.upsert(typed, _run_key(checkpoint, epoch))
 
     writer = (landed_events(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
@@ -54,8 +53,7 @@ def event_fact_stream(spark: SparkSession, landing_dir: str, fact_path: str, che
     return writer.start()
 
 
-# Per-account daily usage without the distinct counts (additive, so it can be
-# merged batch by batch).
+# Per-account daily usage without the distinct counts.
 USAGE_COLUMNS = (["account_id", "event_date", "total_events"] + [c for c, _ in ACCOUNT_DAY_TYPE_COUNTS]
                  + ["total_feature_usage_count", "first_event_at", "last_event_at"])
 USAGE_SCHEMA = StructType(
@@ -65,7 +63,7 @@ USAGE_SCHEMA = StructType(
 
 
 def usage_partials(rows: DataFrame) -> DataFrame:
-    """Additive per-(account, day) aggregates of typed events."""
+    """Per-(account, day) aggregates of typed events."""
     return rows.groupBy("account_id", "event_date").agg(
         F.count(F.lit(1)).alias("total_events"),
         *[F.count_if(F.col("event_type") == t).alias(c) for c, t in ACCOUNT_DAY_TYPE_COUNTS],
@@ -73,48 +71,42 @@ def usage_partials(rows: DataFrame) -> DataFrame:
         F.min("event_timestamp").alias("first_event_at"), F.max("event_timestamp").alias("last_event_at"))
 
 
-def merge_usage(stored: DataFrame, partials: DataFrame) -> DataFrame:
-    """Add new partial aggregates to stored rows of the same (account, day)."""
-    both = stored.select(*USAGE_COLUMNS).unionByName(partials.select(*USAGE_COLUMNS))
-    return usage_partials_merge(both)
-
-
-def usage_partials_merge(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(c).cast("bigint").alias(c) for c in USAGE_COLUMNS[2:-2]]
-    return rows.groupBy("account_id", "event_date").agg(
-        *sums, F.min("first_event_at").alias("first_event_at"), F.max("last_event_at").alias("last_event_at")
-    ).select(*USAGE_COLUMNS)
+# What the usage columns need of every distinct event.
+_EVENT_SCHEMA = StructType([
+    StructField("record_hash", StringType()), StructField("account_id", StringType()), StructField("event_type", StringType()),
+    StructField("event_timestamp", TimestampNTZType()), StructField("usage_count", IntegerType()), StructField("event_date", DateType())])
 
 
 def stream_account_usage_daily(spark: SparkSession, landing_dir: str, result_path: str, checkpoint: str,
-                               resend_window: str = "3 days", files_per_batch: int = 1,
-                               available_now: bool = True) -> StreamingQuery:
-    """Keep per-account daily counts current; re-sent events are ignored.
-
-    A re-send has the same 13 event fields as an earlier row and arrives in
-    the same or a following day's file, so duplicates are dropped with state
-    kept for ``resend_window`` of arrival time (bounded state). Each batch's
-    aggregates are added to the stored rows of the days it touches.
+                               files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep per-account daily counts current; re-sent events are ignored, however late they or their file come.
+
+    Distinct events are stored by day. A batch adds those whose content its days don't hold yet, and
+    the days it touches are counted again from the stored events.
     """
-    table = PartitionedFact(spark, result_path, "event_date")
+    events = PartitionedFact(spark, f"{result_path}/events", "event_date")
+    usage = PartitionedFact(spark, f"{result_path}/usage", "event_date")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        run_key = f"epoch-{epoch}"
-        if table.applied(run_key):
+        run_key = _run_key(checkpoint, epoch)
+        if usage.applied(run_key):
             return
-        partials = usage_partials(type_events(batch))
-        touched = partials.select("event_date").distinct()
+        new = type_events(batch).select(*_EVENT_SCHEMA.fieldNames()).dropDuplicates(["record_hash"])
+        touched = new.select("event_date").distinct()
         days = touched.select(F.col("event_date").alias("_day"))
-        stored = table.current(USAGE_SCHEMA).join(days, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
-        table.commit(merge_usage(stored, partials), touched, run_key)
 
-    stream = landed_events(spark, landing_dir, files_per_batch).withColumn(
-        "arrival_ts", F.col("arrival_date").cast("timestamp"))
-    deduped = stream.withWatermark("arrival_ts", resend_window).dropDuplicatesWithinWatermark(list(EVENT_FIELDS))
-    writer = deduped.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        def stored() -> DataFrame:
+            return events.current(_EVENT_SCHEMA).join(days, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
+
+        if not events.applied(run_key):
+            events.commit(stored().unionByName(new.join(stored().select("record_hash"), "record_hash", "left_anti")), touched, run_key)
+        usage.commit(usage_partials(stored()), touched, run_key)
+
+    writer = (landed_events(spark, landing_dir, files_per_batch).writeStream
+              .foreachBatch(merge).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_usage(spark: SparkSession, result_path: str) -> DataFrame:
-    return PartitionedFact(spark, result_path, "event_date").current(USAGE_SCHEMA)
+    return PartitionedFact(spark, f"{result_path}/usage", "event_date").current(USAGE_SCHEMA)

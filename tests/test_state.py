@@ -171,3 +171,31 @@ def test_event_stream_applies_each_batch_once(spark):
     q.awaitTermination()
     rows = [(r.event_id, r.event_type) for r in EventFact(spark, root + "/fact").current().collect()]
     assert rows == [("e1", "export_report")]
+
+
+def test_streams_take_late_files_in_any_order(spark):
+    """An older file that lands later replaces nothing, one 9 days late still counts, and a new checkpoint starts anew."""
+    from ledgerflow.streaming import events as se
+    root = new_run_path(spark, "test_late_" + uuid.uuid4().hex[:6])
+    first = [_event("e1", "2026-01-02T10:00:00Z", etype="export_report", file="l/dt=2026-01-10/a", line=1)]
+    late = [_event("e1", "2026-01-02T10:00:00Z", file="l/dt=2026-01-02/b", line=1), _event("e3", "2026-01-02T10:00:00Z", file="l/dt=2026-01-02/b", line=2)]
+    for run, rows in enumerate((first, late)):
+        spark.createDataFrame(rows, EV).coalesce(1).write.parquet(f"{root}/landing/{run}")
+        se.event_fact_stream(spark, root + "/landing", root + "/fact", f"{root}/fact-checkpoint-{run}").awaitTermination()
+        se.stream_account_usage_daily(spark, root + "/landing", root + "/usage", f"{root}/usage-checkpoint-{run}").awaitTermination()
+    fact = EventFact(spark, root + "/fact").current()
+    assert {(r.event_id, r.event_type) for r in fact.collect()} == {("e1", "export_report"), ("e3", "login")}
+    assert se.read_usage(spark, root + "/usage").first().total_events == 3
+    assert len({path.split("attempt=")[1].split("/")[0] for path in fact.inputFiles()}) == 1
+
+
+def test_ndjson_rejects_more_than_one_object_on_a_line(spark):
+    # Deliberately malformed lines.
+    for number, bad in enumerate(['{"event_id":"a"} xyz', '{"event_id":"a"} {"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]']):
+        folder = new_run_path(spark, f"test_bad_{number}")
+        spark.createDataFrame([(bad,)], "value string").coalesce(1).write.text(folder)
+        with pytest.raises(Exception, match="not a JSON object"):
+            read_ndjson(spark, folder, glob="part-*").count()
+    blank = new_run_path(spark, "test_blank")
+    spark.createDataFrame([("\t",), ('{"event_id":"a"}',)], "value string").coalesce(1).write.text(blank)
+    assert [r.event_id for r in read_ndjson(spark, blank, glob="part-*").collect()] == ["a"]
