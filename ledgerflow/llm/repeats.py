@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
 from .suffix_arrays import suffix_array
-from .tables import corpus_table, runs, shared_store
+from .tables import corpus_table, runs
 
 _GRAM = 16
 #: Bytes of text that are sorted at once in a shard.
@@ -117,19 +117,6 @@ def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _batch(list(zip(*_by_document(ids[shared], anchors[shared]))), *fields)
 
 
-def _mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest every document; only those with shared anchors keep their text for the shards."""
-    for batch in batches:
-        raw = [(value or "").encode() for value in batch.column("text").to_pylist()]
-        digests = [hashlib.sha256(value) for value in raw]
-        anchors = [b"".join(packed) if packed else None for packed in batch.column("anchors").to_pylist()]
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id"), "key": pa.array([int.from_bytes(one.digest()[:8], signed=True) for one in digests], pa.int64()),
-            "n_bytes": pa.array(map(len, raw), pa.int64()), "digest": pa.array([one.hexdigest() for one in digests], pa.string()),
-            "text": pa.array([value if own else None for own, value in zip(anchors, raw)], pa.binary()).cast(pa.string()),
-            "anchors": pa.array(anchors, pa.binary())})
-
-
 _STRETCH = np.dtype([("doc_id", "i8"), ("key", "i8"), ("start", "i8"), ("count", "i8"), ("anchor", "u8"), ("whole", "u8")])
 _SPANS = ("doc_id", pa.int64()), ("key", pa.int64()), ("spans", pa.binary())
 
@@ -149,7 +136,7 @@ def _stretch_rows(length: int, buckets: int):
         for block in ta.blocks(batches):
             first, count, doc, anchor = _stretches(block, length)
             cuts = np.searchsorted(doc, np.arange(block.rows.num_rows + 1))
-            shared = np.concatenate([np.isin(_short(anchor[a:b]), np.frombuffer(packed, np.uint32)) for a, b, packed in
+            shared = np.concatenate([np.isin(_short(anchor[a:b]), np.frombuffer(b"".join(packed), np.uint32)) for a, b, packed in
                                      zip(cuts[:-1], cuts[1:], block.rows.column("anchors").to_pylist())])
             first, count, doc, anchor = first[shared], count[shared], doc[shared], anchor[shared]
             found = np.empty(len(first), _STRETCH)
@@ -265,20 +252,22 @@ class _Part:
 
 def _remove(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            removed, runs_, digests, texts = [], [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                data = np.frombuffer(text.encode(), np.uint8)
-                found = np.frombuffer(b"".join(spans or []), np.int64).reshape(-1, 2)
-                edges = np.bincount(found[:, 0], minlength=len(data) + 1) - np.bincount(found[:, 0] + found[:, 1] - 1 + length, minlength=len(data) + 1)
+        for block in ta.blocks(batches):
+            rows = []
+            marks = zip(block.rows.column("key").to_pylist(), block.rows.column("spans").to_pylist())
+            for start, end, (key, spans) in zip(block.offsets[:-1], block.offsets[1:], marks):
+                data = block.data[start:end]
+                found = np.frombuffer(b"".join(one["spans"] for one in spans or [] if one["key"] == key), np.int64).reshape(-1, 2)
+                if not len(found):
+                    rows.append((0, 0, hashlib.sha256(data).hexdigest(), None))
+                    continue
+                edges = np.bincount(found[:, 0], minlength=len(data) + 1) - np.bincount(found.sum(axis=1) - 1 + length, minlength=len(data) + 1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = data[~gone].tobytes()
-                removed.append(int(gone.sum()))
-                runs_.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-                digests.append(hashlib.sha256(kept).hexdigest())
-                texts.append(kept)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"), "n_removed": pa.array(removed, pa.int64()),
-                                   "n_spans": pa.array(runs_, pa.int64()), "kept_sha256": pa.array(digests, pa.string()), "kept": pa.array(texts, pa.binary())})
+                rows.append((int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept))
+            found = _batch(rows, ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary()))
+            yield pa.record_batch([block.rows.column("doc_id"), pa.array(np.diff(block.offsets), pa.int64()), *found.columns],
+                                  ["doc_id", "n_bytes", *found.schema.names])
     return run
 
 
@@ -287,28 +276,25 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one; strings may overlap and are judged on the
     texts as given. Returns, per row of ``docs``: ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (runs of removed
-    bytes), ``kept_sha256`` and ``kept`` (the remaining bytes, null where nothing could repeat and the text stays as it is).
+    bytes), ``kept_sha256`` and ``kept`` (the remaining bytes, null where the text stays as it is).
     A null text is empty. Rows with the same ``doc_id`` and text count as one document and get the same result; of different
     texts with one id, either may come first. A row without ``doc_id`` is left as it is and is no earlier copy of anything.
     """
-    spark = docs.sparkSession
-    store = shared_store(spark, "repeats")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    asked = docs.where("doc_id is not null").mapInArrow(_anchor_rows(length, buckets), "bucket long, doc_id long, ids binary, anchors binary")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both joins below deal the same rows out by the same key, so Spark shuffles the texts once.
+    named = docs.select("doc_id", "text").where("doc_id is not null")
+    row = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text"
+    asked = named.mapInArrow(_anchor_rows(length, buckets), "bucket long, doc_id long, ids binary, anchors binary")
     shared = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "doc_id long, anchors binary")
     shared = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    marked = store.write(docs.join(shared, "doc_id", "left").mapInArrow(
-        _mark, "doc_id long, key long, n_bytes long, digest string, text string, anchors binary"), "documents")
-    open_docs = marked.where("anchors is not null")
-    sent = open_docs.mapInArrow(_stretch_rows(length, buckets), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
+    sent = named.join(shared, "doc_id").select(*row, "anchors").mapInArrow(
+        _stretch_rows(length, buckets), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
     spans = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shards(length), "doc_id long, key long, spans binary")
-    spans = spans.groupBy("doc_id", "key").agg(F.collect_list("spans").alias("spans"))
-    changed = open_docs.select("doc_id", "key", "n_bytes", "text").join(spans, ["doc_id", "key"], "left").mapInArrow(
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("key", "spans")).alias("spans"))
+    marked = named.join(spans, "doc_id", "left").select(*row, "spans")
+    nameless = docs.where("doc_id is null").select(*row, F.lit(None).cast(marked.schema["spans"].dataType).alias("spans"))
+    return marked.union(nameless).mapInArrow(
         _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    rest = marked.where("anchors is null").select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"),
-                                                  F.lit(0).cast("long").alias("n_spans"), F.col("digest").alias("kept_sha256"), F.lit(None).cast("binary").alias("kept"))
-    return changed.union(rest)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
