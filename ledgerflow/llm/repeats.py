@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
@@ -90,31 +91,48 @@ def _anchor_rows(length: int, buckets: int):
             anchor = _short(anchor)
             _, first, number, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
             shared = counts[number] > 1
-            found, packed = _by_document(ids[doc[shared]], anchor[shared])
-            rows = [(int(key) % buckets, int(key), None, value) for key, value in zip(found, packed)]
-            rows += [(bucket, None, ids[doc[part]].tobytes(), anchor[part].tobytes())
+            rows = [(*row, True) for row in _answers(ids[doc[shared]], anchor[shared], buckets)]
+            rows += [(bucket, ids[doc[part]].tobytes(), anchor[part].tobytes(), False)
                      for bucket, part in _split(first, anchor.astype(np.int64) % buckets, buckets)]
-            yield _batch(rows, ("bucket", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary()), ("anchors", pa.binary()))
+            yield _batch(rows, *_ANCHORS, ("answered", pa.bool_()))
     return run
 
 
+_ANCHORS = ("bucket", pa.int64()), ("ids", pa.binary()), ("anchors", pa.binary())
+
+
+def _answers(ids: np.ndarray, anchors: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes]]:
+    """Anchors that repeat, packed by the bucket of their documents."""
+    bucket = (ta.mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    return [(one, ids[part].tobytes(), anchors[part].tobytes()) for one, part in _split(np.arange(len(ids)), bucket, buckets)]
+
+
 def _batch(rows: list[tuple], *fields: tuple[str, pa.DataType]) -> pa.RecordBatch:
     columns = list(zip(*rows)) if rows else [()] * len(fields)
     return pa.record_batch({name: pa.array(column, kind) for (name, kind), column in zip(fields, columns)})
 
 
-def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return (np.frombuffer(b"".join(group.column("ids").to_pylist()), np.int64),
+            np.frombuffer(b"".join(group.column("anchors").to_pylist()), np.uint32))
+
+
+def _shared_anchors(buckets: int):
     """Which documents hold anchors that also occur in another block, and the answers that blocks gave themselves."""
-    fields = ("doc_id", pa.int64()), ("anchors", pa.binary())
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, ["bucket"]):
+            yield from group.filter(group.column("answered")).drop_columns("answered").combine_chunks().to_batches()
+            ids, anchors = _unpack(group.filter(pc.invert(group.column("answered"))))
+            _, number, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+            shared = counts[number] > 1
+            yield _batch(_answers(ids[shared], anchors[shared], buckets), *_ANCHORS)
+    return run
+
+
+def _document_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document: all its anchors that repeat."""
     for group in runs(batches, ["bucket"]):
-        asked = group.filter(group.column("doc_id").is_null())
-        known = group.filter(group.column("doc_id").is_valid()).select(["doc_id", "anchors"]).combine_chunks()
-        yield from known.to_batches()
-        ids = np.frombuffer(b"".join(asked.column("ids").to_pylist()), np.int64)
-        anchors = np.frombuffer(b"".join(asked.column("anchors").to_pylist()), np.uint32)
-        _, number, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-        shared = counts[number] > 1
-        yield _batch(list(zip(*_by_document(ids[shared], anchors[shared]))), *fields)
+        yield _batch(list(zip(*_by_document(*_unpack(group)))), ("doc_id", pa.int64()), ("anchors", pa.binary()))
 
 
 _STRETCH = np.dtype([("doc_id", "i8"), ("key", "i8"), ("start", "i8"), ("count", "i8"), ("anchor", "u8"), ("whole", "u8")])
@@ -136,7 +154,7 @@ def _stretch_rows(length: int, buckets: int):
         for block in ta.blocks(batches):
             first, count, doc, anchor = _stretches(block, length)
             cuts = np.searchsorted(doc, np.arange(block.rows.num_rows + 1))
-            shared = np.concatenate([np.isin(_short(anchor[a:b]), np.frombuffer(b"".join(packed), np.uint32)) for a, b, packed in
+            shared = np.concatenate([np.isin(_short(anchor[a:b]), np.frombuffer(packed, np.uint32)) for a, b, packed in
                                      zip(cuts[:-1], cuts[1:], block.rows.column("anchors").to_pylist())])
             first, count, doc, anchor = first[shared], count[shared], doc[shared], anchor[shared]
             found = np.empty(len(first), _STRETCH)
@@ -284,9 +302,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     # Both joins below deal the same rows out by the same key, so Spark shuffles the texts once.
     named = docs.select("doc_id", "text").where("doc_id is not null")
     row = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text"
-    asked = named.mapInArrow(_anchor_rows(length, buckets), "bucket long, doc_id long, ids binary, anchors binary")
-    shared = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "doc_id long, anchors binary")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    packed = "bucket long, ids binary, anchors binary"
+    asked = named.mapInArrow(_anchor_rows(length, buckets), f"{packed}, answered boolean")
+    shared = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors(buckets), packed)
+    shared = shared.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_document_anchors, "doc_id long, anchors binary")
     sent = named.join(shared, "doc_id").select(*row, "anchors").mapInArrow(
         _stretch_rows(length, buckets), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
     spans = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shards(length), "doc_id long, key long, spans binary")
