@@ -7,6 +7,7 @@ character after the run could itself be a blank or begin a special token, no cut
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -68,6 +69,12 @@ class PieceEncoder:
         return np.frombuffer(b"".join(packed), np.uint32), bounds, which
 
 
+@functools.lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The worker's encoder, kept with what it remembers from one task to the next."""
+    return PieceEncoder(tokenizer_json)
+
+
 def encode_block(encoder: PieceEncoder, block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a block's documents in a row, and where each document's begin."""
     starts, ends, ranges = pretokens(block)

@@ -10,6 +10,7 @@ from .pretokens import expand
 
 #: A pair must occur this often to get a rule, and at most so many rounds of replacement are made.
 LEAST_USES, ROUNDS = 8, 8
+_SLOT_BITS = 20
 _HEADER = struct.Struct("<4s4I")
 _MAGIC = b"RPR1"
 
@@ -24,18 +25,23 @@ def compress(ids: np.ndarray, terminals: int) -> bytes:
     symbols, following, rules, rounds = ids.astype(np.uint64), terminals, [], []
     while len(rounds) < ROUNDS and len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        ranked = np.sort(pairs)
-        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        # A slot is used at least as often as each of its pairs, so only pairs of well-used slots need sorting.
+        slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        likely = np.flatnonzero((np.bincount(slot, minlength=1 << _SLOT_BITS) >= LEAST_USES)[slot])
+        ranked = np.sort(pairs[likely])
+        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else likely
         frequent = ranked[heads[np.diff(np.append(heads, len(ranked))) >= LEAST_USES]]
         if not len(frequent):
             break
-        which = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
+        found = np.minimum(np.searchsorted(frequent, pairs[likely]), len(frequent) - 1)
+        same = frequent[found] == pairs[likely]
+        place, found = likely[same], found[same]
         # Of overlapping pairs in a row every other one is replaced.
-        hit = frequent[which] == pairs
-        place = np.arange(len(hit))
-        run = np.maximum.accumulate(np.where(hit & ~np.concatenate([[False], hit[:-1]]), place, 0))
-        chosen = np.flatnonzero(hit & ((place - run) % 2 == 0))
-        used, number = np.unique(which[chosen], return_inverse=True)
+        step = np.arange(len(place))
+        run = np.maximum.accumulate(np.where(np.concatenate([[True], place[1:] != place[:-1] + 1]), step, 0))
+        taken = (step - run) % 2 == 0
+        chosen, which = place[taken], found[taken]
+        used, number = np.unique(which, return_inverse=True)
         symbols[chosen] = (following + number).astype(np.uint64)
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False

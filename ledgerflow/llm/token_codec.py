@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
-from .pretokens import PieceEncoder, expand, join_ids, pretokens
+from .pretokens import PieceEncoder, expand, join_ids, piece_encoder, pretokens
 from .tables import corpus_table, tokenizer_path
 from .transducer import Transducer
 
@@ -73,7 +73,7 @@ def encode(docs: DataFrame, tokenizer_json: str, lexicon: Transducer | None = No
     shared = spark.sparkContext.broadcast((tokenizer_json, lexicon or build_lexicon(docs, tokenizer_json)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, words = PieceEncoder(shared.value[0]), shared.value[1].mapped()
+        encoder, words = piece_encoder(shared.value[0]), shared.value[1].mapped()
         for block in ta.blocks(batches):
             ids, bounds = _encode_block(encoder, words, block)
             packed = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]

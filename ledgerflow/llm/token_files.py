@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from . import textarrays as ta
-from .pretokens import PieceEncoder, encode_block
+from .pretokens import encode_block, piece_encoder
 from .repair import Shard, compress
 from .tables import corpus_table, shared_store, tokenizer_path
 
@@ -29,7 +29,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = PieceEncoder(shared.value), 0
+        encoder, number = piece_encoder(shared.value), 0
         terminals = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         for block in ta.blocks(batches, size=SHARD_BYTES):
             ids, bounds = encode_block(encoder, block)
