@@ -7,6 +7,8 @@ windows have equal anchors. That decides where windows meet, and which documents
 2. Only documents with such anchors go on. The stretch of text around each such anchor goes to the shard of that anchor.
 3. Each shard sorts its stretches' suffixes (Larsson-Sadakane refinement in NumPy) and finds runs of equal windows.
    Large shards are sorted in parts, and each part's windows are binary-searched in the parts before it.
+   An anchor with much text around it, such as a common phrase in differing surroundings, would overload its shard. Its windows
+   are dealt out one by one, by hashes of their whole content.
 4. Every window but the first of its run is marked in its document, and marked bytes are removed.
 """
 
@@ -22,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
 from .suffix_arrays import suffix_array
-from .tables import corpus_table, runs
+from .tables import corpus_table, runs, shared_store
 
 _GRAM = 16
 #: Bytes of text that are sorted at once in a shard.
 PART_BYTES = 2 << 20
+#: Most text around one anchor that a shard takes.
+ANCHOR_BYTES = 8 * PART_BYTES
 
 
 def _loads(data: np.ndarray, order: str = "<") -> np.ndarray:
@@ -91,10 +95,10 @@ def _anchor_rows(length: int, buckets: int):
             anchor = _short(anchor)
             _, first, number, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
             shared = counts[number] > 1
-            rows = [(*row, True) for row in _answers(ids[doc[shared]], anchor[shared], buckets)]
-            rows += [(bucket, ids[doc[part]].tobytes(), anchor[part].tobytes(), False)
+            rows = [(*row, b"", True) for row in _answers(ids[doc[shared]], anchor[shared], buckets)]
+            rows += [(bucket, ids[doc[part]].tobytes(), anchor[part].tobytes(), counts[number[part]].astype(np.uint32).tobytes(), False)
                      for bucket, part in _split(first, anchor.astype(np.int64) % buckets, buckets)]
-            yield _batch(rows, *_ANCHORS, ("answered", pa.bool_()))
+            yield _batch(rows, *_ANCHORS, ("counts", pa.binary()), ("answered", pa.bool_()))
     return run
 
 
@@ -117,15 +121,21 @@ def _unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             np.frombuffer(b"".join(group.column("anchors").to_pylist()), np.uint32))
 
 
-def _shared_anchors(buckets: int):
-    """Which documents hold anchors that also occur in another block, and the answers that blocks gave themselves."""
+def _shared_anchors(length: int, buckets: int, anchor_bytes: int):
+    """Which documents hold anchors that also occur in another block, and the answers that blocks gave themselves.
+
+    Anchors that may have more than ``anchor_bytes`` of text around them are listed in rows of bucket -1.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["bucket"]):
-            yield from group.filter(group.column("answered")).drop_columns("answered").combine_chunks().to_batches()
-            ids, anchors = _unpack(group.filter(pc.invert(group.column("answered"))))
-            _, number, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+            yield from group.filter(group.column("answered")).drop_columns(["counts", "answered"]).combine_chunks().to_batches()
+            asked = group.filter(pc.invert(group.column("answered")))
+            ids, anchors = _unpack(asked)
+            values, number, counts = np.unique(anchors, return_inverse=True, return_counts=True)
             shared = counts[number] > 1
-            yield _batch(_answers(ids[shared], anchors[shared], buckets), *_ANCHORS)
+            stretches = np.bincount(number, np.frombuffer(b"".join(asked.column("counts").to_pylist()), np.uint32), len(values))
+            crowded = values[stretches * 2 * length > anchor_bytes]
+            yield _batch(_answers(ids[shared], anchors[shared], buckets) + ([(-1, b"", crowded.tobytes())] if len(crowded) else []), *_ANCHORS)
     return run
 
 
@@ -140,16 +150,31 @@ _SPANS = ("doc_id", pa.int64()), ("key", pa.int64()), ("spans", pa.binary())
 
 
 def _span_rows(stretches: np.ndarray, start: np.ndarray, count: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """Marked windows as one row per document: pairs of first window and number of windows."""
-    order = np.lexsort((stretches["key"], stretches["doc_id"]))
-    own = stretches[order]
-    spans = np.stack([start[order], count[order]], axis=1)
-    cuts = np.flatnonzero(np.concatenate([[True], (own["doc_id"][1:] != own["doc_id"][:-1]) | (own["key"][1:] != own["key"][:-1])])) if len(own) else []
-    return [(int(own["doc_id"][a]), int(own["key"][a]), spans[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(own)])]
-
-
-def _stretch_rows(length: int, buckets: int):
-    """Send the text around shared anchors to the anchors' shards; of equal stretches in a block only the first one."""
+    """Marked windows as one row per document: pairs of first window and number of windows, neighbours joined."""
+    if not len(stretches):
+        return []
+    order = np.lexsort((start, stretches["key"], stretches["doc_id"]))
+    own, start, end = stretches[order], start[order], (start + count)[order]
+    other = np.concatenate([[True], (own["doc_id"][1:] != own["doc_id"][:-1]) | (own["key"][1:] != own["key"][:-1])])
+    head = np.flatnonzero(other | np.concatenate([[True], start[1:] != end[:-1]]))
+    spans = np.stack([start[head], end[np.append(head[1:], len(own)) - 1] - start[head]], axis=1)
+    cuts = np.flatnonzero(other[head])
+    return [(int(own["doc_id"][head[a]]), int(own["key"][head[a]]), spans[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(head)])]
+
+
+def _window_keys(data: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of whole windows, independent of ``span_hashes``: with those, 128 bits tell windows apart."""
+    words, keys = _loads(data), np.zeros(len(first), np.uint64)
+    for offset in [*range(0, length - 8, 8), length - 8]:
+        keys = ta.mix(keys ^ words[first + offset])
+    return keys
+
+
+def _stretch_rows(length: int, buckets: int, crowded: np.ndarray):
+    """Send the text around shared anchors to the anchors' shards; of equal stretches in a block only the first one.
+
+    Around ``crowded`` anchors each window is a stretch of its own with its hash for an anchor, and goes without text.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ta.blocks(batches):
             first, count, doc, anchor = _stretches(block, length)
@@ -157,6 +182,14 @@ def _stretch_rows(length: int, buckets: int):
             shared = np.concatenate([np.isin(_short(anchor[a:b]), np.frombuffer(packed, np.uint32)) for a, b, packed in
                                      zip(cuts[:-1], cuts[1:], block.rows.column("anchors").to_pylist())])
             first, count, doc, anchor = first[shared], count[shared], doc[shared], anchor[shared]
+            dense = np.isin(_short(anchor), crowded)
+            alone = np.zeros(len(first), bool)
+            if dense.any():
+                size = count[dense]
+                window = np.repeat(first[dense] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                alone = np.arange((~dense).sum() + len(window)) >= (~dense).sum()
+                first, count = np.append(first[~dense], window), np.append(count[~dense], np.ones(len(window), np.int64))
+                doc, anchor = np.append(doc[~dense], np.repeat(doc[dense], size)), np.append(anchor[~dense], _window_keys(block.data, window, length))
             found = np.empty(len(first), _STRETCH)
             found["doc_id"] = block.rows.column("doc_id").to_numpy()[doc]
             found["key"] = block.rows.column("key").to_numpy()[doc]
@@ -165,20 +198,22 @@ def _stretch_rows(length: int, buckets: int):
             again = _repeats(found)
             rows = [(doc_id % buckets, doc_id, key, spans, None, None) for doc_id, key, spans in
                     _span_rows(found[again], found["start"][again], found["count"][again])]
-            for bucket, part in _split(np.flatnonzero(~again), (anchor % np.uint64(buckets)).astype(np.int64), buckets):
+            shard = (anchor % np.uint64(buckets)).astype(np.int64)
+            for bucket, part in _split(np.flatnonzero(~again & ~alone), shard, buckets):
                 text = b"".join(block.data[a:b].tobytes() for a, b in zip(first[part], first[part] + count[part] + length - 1))
                 rows.append((bucket, None, None, None, found[part].tobytes(), text))
+            rows += [(bucket, None, None, None, found[part].tobytes(), None) for bucket, part in _split(np.flatnonzero(~again & alone), shard, buckets)]
             yield _batch(rows, ("bucket", pa.int64()), *_SPANS, ("stretches", pa.binary()), ("text", pa.binary()))
     return run
 
 
 def _repeats(stretches: np.ndarray) -> np.ndarray:
     """Whether an equal stretch comes earlier: in a document before, or before in the same one."""
-    order = np.lexsort((stretches["start"], stretches["key"], stretches["doc_id"], stretches["whole"]))
+    order = np.lexsort((stretches["start"], stretches["key"], stretches["doc_id"], stretches["anchor"], stretches["whole"]))
     ranked = stretches[order]
     result = np.zeros(len(stretches), bool)
     # Rows that repeat a document have its id, text and places; neither comes first.
-    same = ranked["whole"][1:] == ranked["whole"][:-1]
+    same = (ranked["whole"][1:] == ranked["whole"][:-1]) & (ranked["anchor"][1:] == ranked["anchor"][:-1])
     head = np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), np.arange(len(ranked)), 0)) if len(ranked) else order
     lead = ranked[head]
     result[order] = (ranked["doc_id"] != lead["doc_id"]) | (ranked["key"] != lead["key"]) | (ranked["start"] != lead["start"])
@@ -192,6 +227,10 @@ def _shards(length: int):
             known = group.filter(group.column("doc_id").is_valid()).select(["doc_id", "key", "spans"]).combine_chunks()
             yield from known.to_batches()
             sent = group.filter(group.column("doc_id").is_null())
+            windows = np.frombuffer(b"".join(sent.filter(sent.column("text").is_null()).column("stretches").to_pylist()), _STRETCH)
+            windows = windows[_repeats(windows)]
+            yield _batch(_span_rows(windows, windows["start"], windows["count"]), *_SPANS)
+            sent = sent.filter(sent.column("text").is_valid())
             stretches = np.frombuffer(b"".join(sent.column("stretches").to_pylist()), _STRETCH)
             data = np.frombuffer(b"".join(sent.column("text").to_pylist()), np.uint8)
             places = np.concatenate([[0], np.cumsum(stretches["count"] + length - 1)])
@@ -289,7 +328,7 @@ def _remove(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one; strings may overlap and are judged on the
@@ -297,17 +336,20 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     bytes), ``kept_sha256`` and ``kept`` (the remaining bytes, null where the text stays as it is).
     A null text is empty. Rows with the same ``doc_id`` and text count as one document and get the same result; of different
     texts with one id, either may come first. A row without ``doc_id`` is left as it is and is no earlier copy of anything.
+    The result does not depend on ``anchor_bytes``, the most text around one anchor that is compared in one place.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both joins below deal the same rows out by the same key, so Spark shuffles the texts once.
     named = docs.select("doc_id", "text").where("doc_id is not null")
     row = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text"
     packed = "bucket long, ids binary, anchors binary"
-    asked = named.mapInArrow(_anchor_rows(length, buckets), f"{packed}, answered boolean")
-    shared = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors(buckets), packed)
-    shared = shared.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_document_anchors, "doc_id long, anchors binary")
+    asked = named.mapInArrow(_anchor_rows(length, buckets), f"{packed}, counts binary, answered boolean")
+    shared = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors(length, buckets, anchor_bytes), packed)
+    shared = shared_store(docs.sparkSession, "repeats").write(shared, "anchors")
+    crowded = np.frombuffer(b"".join(bytes(row.anchors) for row in shared.where("bucket < 0").select("anchors").collect()), np.uint32)
+    shared = shared.where("bucket >= 0").repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_document_anchors, "doc_id long, anchors binary")
     sent = named.join(shared, "doc_id").select(*row, "anchors").mapInArrow(
-        _stretch_rows(length, buckets), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
+        _stretch_rows(length, buckets, crowded), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
     spans = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shards(length), "doc_id long, key long, spans binary")
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("key", "spans")).alias("spans"))
     marked = named.join(spans, "doc_id", "left").select(*row, "spans")

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,8 +94,9 @@ def test_contaminated_words_equal_brute_force(spark, docs, empty):
     assert longest.n_words == len(words(items[0][1]))
 
 
-def test_repeats_equal_brute_force(docs, empty):
-    got = {row.doc_id: row for row in repeats.remove_repeats(docs).collect()}
+@pytest.mark.parametrize("anchor_bytes", [repeats.ANCHOR_BYTES, 600, 0])
+def test_repeats_equal_brute_force(docs, empty, anchor_bytes):
+    got = {row.doc_id: row for row in repeats.remove_repeats(docs, anchor_bytes=anchor_bytes).collect()}
     seen = set()
     for doc_id, text, *_ in sorted({row[:2] for row in _texts() if row[0] is not None}, key=lambda row: row[0]):
         data = (text or "").encode()
@@ -111,6 +113,23 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_common_phrase_does_not_fill_one_shard():
+    """Made-up texts that share one phrase, each with other letters around it."""
+    draw = np.random.default_rng(3)
+    letters = lambda: draw.integers(97, 123, 90, dtype=np.uint8).tobytes().decode()
+    texts = [letters() + "one phrase that every text holds" + letters() for _ in range(300)]
+    batch = pa.record_batch({"doc_id": range(300), "text": texts, "key": range(300)})
+    asked = pa.Table.from_batches(repeats._anchor_rows(100, 1)([batch]))
+    answers = pa.Table.from_batches(repeats._shared_anchors(100, 1, 20_000)(asked.to_batches())).to_pylist()
+    crowded = np.frombuffer(b"".join(row["anchors"] for row in answers if row["bucket"] < 0), np.uint32)
+    anchors = {doc_id: packed for row in repeats._document_anchors([pa.RecordBatch.from_pylist([one for one in answers if one["bucket"] >= 0])])
+               for doc_id, packed in zip(row["doc_id"].to_pylist(), row["anchors"].to_pylist())}
+    batch = batch.append_column("anchors", pa.array([anchors.get(i, b"") for i in range(300)], pa.binary()))
+    sent = [row for part in repeats._stretch_rows(100, 16, crowded)([batch]) for row in part.to_pylist() if row["stretches"]]
+    sizes = [len(row["stretches"]) + len(row["text"] or b"") for row in sent]
+    assert len(crowded) and len(sent) >= 16 and max(sizes) < sum(sizes) / 8
+
+
 def test_large_shards_are_merged(spark, monkeypatch):
     """The merge finds in later parts what earlier ones hold, however small the parts are."""
     rows = np.random.default_rng(1).integers(97, 100, 4000, dtype=np.uint8)
