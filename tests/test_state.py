@@ -189,6 +189,24 @@ def test_streams_take_late_files_in_any_order(spark):
     assert len({path.split("attempt=")[1].split("/")[0] for path in fact.inputFiles()}) == 1
 
 
+def test_ndjson_files_are_read_in_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, n in (("a", 500), ("b", 90)):
+        _write(folder, f"{name}.ndjson", "".join(f'{{"event_id": "{name}{i}"}}\n' + "\n" * (i % 7 == 0) for i in range(n)))
+    want = []
+    for name in "ab":
+        with open(os.path.join(folder, f"{name}.ndjson")) as fh:
+            want += [(f"{name}.ndjson", i, line[14:-3]) for i, line in enumerate(fh, 1) if line.strip()]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_ndjson(spark, folder)
+        assert sorted((r.source_file_path, r.line_number, r.event_id) for r in lines.collect()) == want
+        assert lines.select(F.spark_partition_id().alias("part"), "source_file_path").where("source_file_path = 'a.ndjson'").select("part").distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_ndjson_rejects_more_than_one_object_on_a_line(spark):
     # Deliberately malformed lines.
     for number, bad in enumerate(['{"event_id":"a"} xyz', '{"event_id":"a"} {"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]']):
