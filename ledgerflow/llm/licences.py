@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .tables import corpus_table
@@ -24,16 +27,38 @@ NOTICES = [
 
 #: Spellings that licence texts use for one another.
 SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
-             ("copyright holder", "copyright owner"), ("per cent", "percent")]
+             ("copyright holder", "copyright owner"), ("per cent", "percent"), ("https", "http")]
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """Ids and texts of the usual licences, in the wordings that are in use, and of the notices."""
+    texts = json.loads(Path(__file__).with_name("licence_texts.json").read_text(encoding="utf-8"))
+    return [(one["licence_id"], one["text"]) for one in texts] + NOTICES
+
+
+def _replace(text: Column, marks: list[str], pattern: str, by: str) -> Column:
+    """``pattern`` replaced in texts that hold one of ``marks``; most texts hold none, and looking for those costs far less."""
+    marked = lambda one: F.greatest(*[one.contains(mark) for mark in marks]) if len(marks) > 1 else one.contains(marks[0])
+    return F.get(F.transform(F.array(text), lambda one: F.when(marked(one), F.regexp_replace(one, pattern, by)).otherwise(one)), F.lit(0))
 
 
 def canonical(text: Column) -> Column:
-    """A licence text without what its copies vary in: copyright lines, case, punctuation, blanks and equivalent spellings."""
-    plain = F.regexp_replace(text, r"(?im)^[^\w\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|\(c\)|©)[^\n]*$", "")
-    plain = F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))
+    """A licence text without what its copies vary in: copyright lines, case, punctuation, blanks and equivalent spellings.
+
+    Short licences also lose their title, and the name that must not endorse products is the copyright owner's.
+    """
+    plain = _replace(
+        F.lower(text), ["copyright", "(c)", "©", "all rights reserved"],
+        r"(?m)^[^\w\n]*((copyright|\(c\)|©)[^\n]*(\d{4}|yyyy|<year>|\(c\)|©)[^\n]*|all rights reserved[^\w\n]*)$", "")
+    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    plain = _replace(plain, ["license permission", "licence permission", "license redistribution", "licence redistribution",
+                             "license mit permission", "license isc permission"],
+                     r"^(the )?(mit|isc|((new|modified|simplified) )?bsd( [23] clause)?|[23] clause bsd) licen[cs]e( mit| isc)? "
+                     r"(?=permission|redistribution)", "")
     for variant, usual in SPELLINGS:
-        plain = F.regexp_replace(plain, rf"\b{variant}\b", usual)
-    return plain
+        plain = _replace(plain, [variant], rf"\b{variant}\b", usual)
+    return _replace(plain, ["neither the name"], r"\bneither the names? of .{1,150}? nor the names of (its|their|any|other) contributors\b",
+                    "neither the name of the copyright owner nor the names of its contributors")
 
 
 def match_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -57,6 +82,6 @@ def match_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences that ``documents`` state."""
-    known = spark.createDataFrame(NOTICES, "licence_id string, text string")
-    found = match_licences(corpus_table(spark, source_dir, "documents"), known)
+    known = spark.createDataFrame(known_licences(), "licence_id string, text string")
+    found = match_licences(corpus_table(spark, source_dir, "documents"), F.broadcast(known))
     return found.select("doc_id", "licence_id", F.array_join("notices", ",").alias("notices"), F.size("notices").alias("n_notices"))

@@ -233,6 +233,20 @@ def test_licences_match_by_canonical_form(spark, docs, empty):
     assert licences.match_licences(docs, known).count() == docs.count() and licences.match_licences(empty, known).count() == 0
 
 
+def test_whole_licence_texts_are_known(spark, tmp_path):
+    """Copies with another case, title, copyright line, spelling and line breaks; the names in them are made up for the test."""
+    texts = {}
+    for licence_id, text in licences.known_licences():
+        texts.setdefault(licence_id, text)
+    mit = "The MIT License (MIT)\n\nCopyright (c) 2031 Some Body\n\n" + texts["MIT"].upper().replace("SUBLICENSE", "SUB-LICENCE")
+    bsd = "Copyright 2031, Some Body\nAll rights reserved.\n\n" + texts["BSD-3-Clause"].replace("name of the copyright holder", "name of Some Body")
+    rows = [(1, mit), (2, " ".join(texts["Apache-2.0"].replace("License", "Licence").split(" "))), (3, texts["GPL-3.0-only"].replace("\n", "\r\n")),
+            (4, bsd), (5, texts["MIT"] + "\nBut not on Sundays."), (6, "Released under the MIT License.")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {row.doc_id: row.licence_id for row in licences.document_licences(spark, str(tmp_path)).collect()}
+    assert got == {1: "MIT", 2: "Apache-2.0", 3: "GPL-3.0-only", 4: "BSD-3-Clause", 5: None, 6: "MIT"}
+
+
 def test_fingerprints_of_edited_texts(docs, empty):
     got = {(row.doc_id, row.n_chars): row for row in fingerprints.compare_with_edits(docs).collect()}
     rows = sorted({row[:2] for row in _texts()}, key=lambda row: (row[0] is not None, row[0]))
