@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .tables import corpus_table, shared_store
 
-#: One shingle hash in so many is retained.
-SCALE = 8
+#: One shingle hash in so many is retained; fewer would tell little about texts of some dozen words.
+SCALE = 2
 
 
 def _joined(left: str, right: str, shift: int) -> Column:
@@ -53,7 +53,7 @@ def fingerprint(sketch: str) -> Column:
 def neighbours(docs: DataFrame) -> DataFrame:
     """For each different (``doc_id``, ``text_key``) the one before it in that order; the last one comes before the first.
 
-    ``docs`` has ``doc_id``, ``text_key`` and ``n_chars``. Returns them with ``before_id``, ``before_key`` and ``before_chars``. Rows are
+    ``docs`` has ``doc_id``, ``text_key`` and ``n_chars``. Returns them with ``before_id`` and ``before_key``. Rows are
     numbered within ranges of ids, so no task sees more than its range; only the ranges' ends are put side by side.
     """
     store = shared_store(docs.sparkSession, "order")
@@ -65,8 +65,7 @@ def neighbours(docs: DataFrame) -> DataFrame:
     ends = ends.select(F.posexplode("ends").alias("at", "end"), "ends").select(
         F.col("end.first").alias("place"), F.expr("element_at(ends, if(at = 0, -1, at)).last").alias("before"))
     numbered = order.join(ends, "place", "left").withColumn("before", F.coalesce("before", F.col("place") - 1))
-    earlier = order.select(F.col("place").alias("before"), F.col("doc_id").alias("before_id"), F.col("text_key").alias("before_key"),
-                           F.col("n_chars").alias("before_chars"))
+    earlier = order.select(F.col("place").alias("before"), F.col("doc_id").alias("before_id"), F.col("text_key").alias("before_key"))
     return numbered.join(earlier, "before").drop("place", "before")
 
 
@@ -84,11 +83,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     placed = keyed.toDF("own_id", "text", "own_key").join(
         order.withColumnsRenamed({"doc_id": "doc_id", "text_key": "doc_key"}), key("own", "doc"))
     own = with_sketch(placed.select("own_id", "own_key", "n_chars", "text"), "text", "sketch")
-    following = with_sketch(placed, "text", "next_sketch").select(
-        "before_id", "before_key", "next_sketch", F.expr("substring(text, 1, cast(before_chars div 4 as int))").alias("head"))
-    following = following.dropDuplicates(["before_id", "before_key"])
-    both = own.join(following, key("own", "before"))
-    both = both.withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 4 as int)), head)")).drop("text", "head")
+    # The next text goes along itself: it takes less room than its sketch and the part of it that is needed.
+    # These keys are the ones that null-safe joins deal rows out by, so the texts are shuffled once for both steps.
+    spot = lambda one: F.coalesce(one, F.lit(0).cast(docs.schema["doc_id"].dataType))
+    following = placed.select(spot("before_id").alias("spot"), F.isnull("before_id").alias("nameless"), "before_key", F.col("text").alias("next_text"))
+    following = following.dropDuplicates(["spot", "nameless", "before_key"])
+    beside = (spot("own_id") == F.col("spot")) & (F.isnull("own_id") == F.col("nameless")) & (F.col("own_key") == F.col("before_key"))
+    both = with_sketch(own.join(following, beside), "next_text", "next_sketch")
+    both = both.withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 4 as int)), "
+                                            "substring(next_text, 1, cast(n_chars div 4 as int)))")).drop("text", "next_text")
     both = with_sketch(both, "edited", "edited_sketch")
     return both.select(F.col("own_id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                        fingerprint("sketch").alias("fingerprint"), fingerprint("edited_sketch").alias("edited_fingerprint"),

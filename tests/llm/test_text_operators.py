@@ -259,3 +259,17 @@ def test_fingerprints_of_edited_texts(docs, empty):
         assert edited != text or row.near_edited == 1
     assert fingerprints.compare_with_edits(docs).count() == docs.count()
     assert fingerprints.compare_with_edits(empty).count() == 0
+
+
+def test_fingerprints_tell_how_alike_short_texts_are(spark):
+    """Against the exact share of common shingles, on made-up texts of 12 to 40 words."""
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(draw.randint(12, 40))) for _ in range(300)]
+    shingles = lambda text: {tuple(text.split()[i:i + 5]) for i in range(len(text.split()) - 4)}
+    got = {row.doc_id: row for row in fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    errors = []
+    for i, text in enumerate(texts):
+        edited = text[:len(text) - len(text) // 4] + texts[(i + 1) % len(texts)][:len(text) // 4]
+        own, other = shingles(text), shingles(edited)
+        errors.append(got[i].near_edited - len(own & other) / len(own | other))
+    assert np.sqrt(np.mean(np.square(errors))) < 0.16
