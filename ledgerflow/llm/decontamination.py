@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, Struc
 
 from . import textarrays as ta
 from .suffix_arrays import narrow, suffix_array
-from .tables import corpus_table, shared_store
+from .tables import corpus_table, keep_columns, shared_store
 
 #: Text of the test items that one pass over the documents looks up; more items take more passes.
 PASS_BYTES = 16 << 20
@@ -191,8 +191,8 @@ def _longest(rows: list[tuple[object, str]], least: int):
 
 
 def remove_contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
-    """``docs`` without its contaminated rows."""
-    return find_contamination(docs, tests).where(~F.col("contaminated")).select(docs.columns)
+    """``docs`` without its contaminated rows, all columns as they were."""
+    return keep_columns(docs, ["text"], lambda hidden: find_contamination(hidden, tests).where(~F.col("contaminated")))
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

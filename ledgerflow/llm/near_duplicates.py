@@ -26,7 +26,7 @@ def _fingerprints(width: int):
             digests = superminhash.set_digests(shingles, bounds).view(np.int64)
             offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
             yield pa.record_batch({
-                "doc_id": block.rows.column("doc_id"), "n_shingles": np.diff(bounds),
+                "doc_id": block.rows.column("doc_id"), "text_key": block.rows.column("text_key"), "n_shingles": np.diff(bounds),
                 "digest_a": digests[:, 0], "digest_b": digests[:, 1],
                 "bands": pa.ListArray.from_arrays(offsets, keys.reshape(-1).view(np.int64))})
     return run
@@ -107,8 +107,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """Group documents whose sets of word shingles are at least ``percent`` % alike (Jaccard), directly or by a chain.
 
     Words are runs of non-blank characters after lower-casing A-Z. Returns one row per row of ``docs``:
-    ``doc_id``, ``n_shingles`` (the set's size), ``component_id`` (the smallest ``doc_id`` of its group) and
-    ``kept`` (it is that document). A document without words is alone in its group. Rows with the same
+    ``doc_id``, ``text_key`` (``xxhash64`` of the text, null for none), ``n_shingles`` (the set's size), ``component_id`` (the
+    smallest ``doc_id`` of its group) and ``kept`` (it is that document). A document without words is alone in its group. Rows with the same
     ``doc_id`` count as one document of that group; a row without ``doc_id`` has no group and is kept.
     Other columns of ``docs`` are ignored.
 
@@ -120,8 +120,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     store = shared_store(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = store.write(docs.mapInArrow(
-        _fingerprints(shingle_words), "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"), "fingerprints")
+    keyed = docs.withColumn("text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+    prints = store.write(keyed.mapInArrow(
+        _fingerprints(shingle_words), "doc_id long, text_key long, n_shingles long, digest_a long, digest_b long, bands array<long>"), "fingerprints")
     usable = prints.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("first_id"))
     classes = store.write(classes, "classes")
@@ -155,10 +156,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     result = prints.drop("bands").join(found, ["digest_a", "digest_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
-    return result.select("doc_id", "n_shingles", component.alias("component_id"),
+    return result.select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def remove_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, that with the smallest ``doc_id``; its repeated rows count once.
+
+    A row is judged by its own text, also where other rows have its ``doc_id``. Rows without ``doc_id`` all stay.
+    """
+    found = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id", "text_key").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    found = shared_store(docs.sparkSession, "near-duplicates").write(found.where("not kept or n > 1"), "removed")
+    keyed = docs.withColumn("_text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+    removed = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_key"), "kept")
+    same = (F.col("doc_id") == F.col("_doc_id")) & F.col("_text_key").eqNullSafe(F.col("_key"))
+    repeated = keyed.join(removed.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return keyed.join(removed, same, "left_anti").union(repeated).select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents``: two-word shingles, at least 80 % alike."""
     return near_duplicates(corpus_table(spark, source_dir, "documents"), shingle_words=2)

@@ -13,6 +13,7 @@ import os
 import numpy as np
 
 from . import textarrays as ta
+from .vocabulary import ByteVocabulary
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -22,8 +23,8 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _FIRM = np.zeros(256, bool)
 _FIRM[33:] = True
 _FIRM[[ord("<"), 127, 0xC2, 0xE1, 0xE2, 0xE3]] = False
-#: Encoded pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Encoded pre-tokens that a worker remembers (about 40 bytes each), and how many new ones are encoded as one text.
+REMEMBERED, JOINED = 500_000, 500
 
 
 def pretokens(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,29 +45,72 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Ids of pre-tokens from a tokenizer file's text, each different pre-token encoded once."""
+    """Ids of pre-tokens from a byte-level tokenizer file's text, each different pre-token encoded once.
+
+    Known pre-tokens are kept in flat arrays: their sorted hashes, and where the ids of each begin. Beyond ``REMEMBERED`` of them, those
+    that weren't asked for the longest are forgotten.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[int, bytes] = {}
+        self.widths = ByteVocabulary(tokenizer_json).sizes
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes, self.asked = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.blocks = 0
 
     def encode(self, data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all different pre-tokens in a row, where each one's begin, and which of them every given pre-token is."""
         hashes, first, which = np.unique(ta.span_hashes(sums, starts, ends), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw = data.tobytes()
-        texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[keys[i]] = np.array(found.ids, np.uint32).tobytes()
-        packed = [self.known[key] for key in keys]
-        bounds = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in packed], dtype=np.int64)])
-        return np.frombuffer(b"".join(packed), np.uint32), bounds, which
+        self.blocks += 1
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self.hashes)
+        known[inside] = self.hashes[place[inside]] == hashes[inside]
+        self.asked[place[known]] = self.blocks
+        if not known.all():
+            self._learn(hashes[~known], data, starts[first[~known]], ends[first[~known]])
+            place = np.searchsorted(self.hashes, hashes)
+        sizes = self.sizes[place]
+        return self.ids[expand(self.starts[place], sizes)], np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), which
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        if len(self.hashes) > REMEMBERED:
+            kept = np.flatnonzero(self.asked > min(np.median(self.asked), self.blocks - 1))
+            self.ids = self.ids[expand(self.starts[kept], self.sizes[kept])]
+            self.hashes, self.sizes, self.asked = self.hashes[kept], self.sizes[kept], self.asked[kept]
+            self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        ids, bounds = self._merge(data, starts, ends)
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.starts = np.concatenate([self.starts, bounds[:-1] + len(self.ids)])[order]
+        self.sizes = np.concatenate([self.sizes, np.diff(bounds).astype(np.int32)])[order]
+        self.asked = np.concatenate([self.asked, np.full(len(bounds) - 1, self.blocks, np.int32)])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given pre-tokens by the tokenizer, and where each one's begin.
+
+        Pre-tokens that begin with a blank where a text may be cut are encoded many at a time, as one text. The bytes that the ids stand for tell
+        which pre-token they belong to.
+        """
+        free = _BLANK[data[starts]] & _FIRM[data[np.minimum(starts + 1, len(data) - 1)]] & (ends - starts > 1)
+        heads = np.flatnonzero(~free | (np.arange(len(starts)) % JOINED == 0))
+        places = np.concatenate([[0], np.cumsum(ends - starts)])
+        raw = data[expand(starts, ends - starts)].tobytes()
+        cuts = [*places[heads].tolist(), len(raw)]
+        texts = [raw[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:])]
+        found = []
+        for first in range(0, len(texts), 16):  # the tokenizer's own results take much memory
+            found += [np.array(one.ids, np.uint32) for one in self.tokenizer.encode_batch_fast(texts[first:first + 16], add_special_tokens=False)]
+        ids = np.concatenate(found)
+        bounds = np.searchsorted(np.concatenate([[0], np.cumsum(self.widths[ids])]), places)
+        if self.widths[ids].sum() != len(raw):
+            raise ValueError("the tokenizer isn't byte-level: its ids don't add up to the text")
+        return ids, bounds
 
 
 @functools.lru_cache(maxsize=1)

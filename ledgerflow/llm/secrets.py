@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -30,8 +32,11 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int, str]], list[tuple[s
     for kind, (pattern, group, least) in KINDS.items():
         sure += [(kind, *match.span(), match[group]) for match in pattern.finditer(text) if len(match[group]) >= least]
     bare = []
+    ordered = sorted((start, end) for _, start, end, _ in sure)
+    starts, furthest = [start for start, _ in ordered], list(itertools.accumulate((end for _, end in ordered), max))
     for match in _BARE.finditer(text):
-        if _MIXED.match(match[0]) and not any(start < match.end() and match.start() < end for _, start, end, _ in sure):
+        before = bisect.bisect_left(starts, match.end())
+        if _MIXED.match(match[0]) and not (before and furthest[before - 1] > match.start()):
             bare.append(("key", *match.span(), match[0]))
     return sure, bare
 
@@ -83,9 +88,15 @@ def listed(spans: str, base_only: bool) -> Column:
     return F.array_join(F.transform(keyed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every listed span of the text replaced by ``mask``, and ``n_chars`` set to match where there is one."""
-    found = scan_secrets(docs).where(F.size("spans") > 0).distinct()
+def redact_secrets(docs: DataFrame, mask: str = "[secret]", copied: bool = False) -> DataFrame:
+    """``docs`` with live secrets in the text replaced by ``mask``, and ``n_chars`` set to match where there is one.
+
+    Values that several owners have are examples and stay, unless ``copied`` asks to mask them too.
+    """
+    found = scan_secrets(docs)
+    if not copied:
+        found = found.withColumn("spans", F.filter("spans", lambda s: s["live"]))
+    found = found.where(F.size("spans") > 0).distinct()
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     joined = keyed.join(found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")),
                         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")

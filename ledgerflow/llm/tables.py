@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.plans.storage import TableStore
 from ledgerflow.sources.tables import table_path
@@ -26,6 +26,11 @@ def tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def keep_columns(docs: DataFrame, used: list[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a change that reads only the columns ``used`` and drops rows; no other column can clash with those that it makes."""
+    hidden = {name: f"_own_{name}" for name in docs.columns if name not in used}
+    done = change(docs.withColumnsRenamed(hidden))
+    return done.select(*[F.col(hidden.get(name, name)).alias(name) for name in docs.columns])
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

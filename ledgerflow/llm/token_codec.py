@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
 from .pretokens import PieceEncoder, expand, join_ids, piece_encoder, pretokens
 from .tables import corpus_table, tokenizer_path
 from .transducer import Transducer
+from .vocabulary import ByteVocabulary
 
 #: Words in the transducer, and their greatest length in bytes.
 LEXICON_WORDS, LEXICON_BYTES = 20_000, 24
+#: Different words that a task counts before it sends them on.
+COUNTED_WORDS = 1_000_000
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in ta.blocks(batches, size=4 * ta.BLOCK_BYTES):
+    """Short pre-tokens with their counts, added up over many blocks before they are sent."""
+    hashes, words, counts = np.zeros(0, np.uint64), np.zeros(0, f"S{LEXICON_BYTES}"), np.zeros(0, np.int64)
+    for block in ta.blocks(batches):
         starts, ends, _ = pretokens(block)
-        short = (ends - starts <= LEXICON_BYTES)
-        starts, ends = starts[short], ends[short]
-        _, first, counts = np.unique(ta.span_hashes(ta.prefix_sums(block.data), starts, ends), return_index=True, return_counts=True)
-        raw = block.data.tobytes()
-        words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        yield pa.record_batch({"word": pa.array(words, pa.binary()), "n": counts})
+        short = ends - starts <= LEXICON_BYTES
+        starts, sizes = starts[short], (ends - starts)[short]
+        found, first, times = np.unique(ta.span_hashes(ta.prefix_sums(block.data), starts, starts + sizes), return_index=True, return_counts=True)
+        table = np.zeros((len(found), LEXICON_BYTES), np.uint8)
+        starts, sizes = starts[first], sizes[first]
+        row = np.repeat(np.arange(len(found)), sizes)
+        place = expand(starts, sizes)
+        table[row, place - starts[row]] = block.data[place]
+        hashes, first, which = np.unique(np.concatenate([hashes, found]), return_index=True, return_inverse=True)
+        words = np.concatenate([words, table.view(words.dtype).reshape(-1)])[first]
+        counts = np.bincount(which, np.concatenate([counts, times]), len(hashes)).astype(np.int64)
+        if len(hashes) > COUNTED_WORDS:
+            yield pa.record_batch({"word": pa.array(words.tolist(), pa.binary()), "n": counts})
+            hashes, words, counts = hashes[:0], words[:0], counts[:0]
+    yield pa.record_batch({"word": pa.array(words.tolist(), pa.binary()), "n": counts})
 
 
 def build_lexicon(docs: DataFrame, tokenizer_json: str, words: int = LEXICON_WORDS) -> Transducer:
@@ -38,28 +51,33 @@ def build_lexicon(docs: DataFrame, tokenizer_json: str, words: int = LEXICON_WOR
     return Transducer({word: np.array(one.ids, np.uint32).tobytes() for word, one in zip(frequent, found)})
 
 
-class Decoder:
-    """Bytes of each id of a byte-level vocabulary."""
+def _encoding(shared: Broadcast, names: list[str]):
+    """A task that adds ``ids`` to the columns ``names``."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, words = piece_encoder(shared.value[0]), shared.value[1].mapped()
+        for block in ta.blocks(batches):
+            ids, bounds = _encode_block(encoder, words, block)
+            packed = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.record_batch([*(block.rows.column(name) for name in names), pa.array(packed, pa.binary())], [*names, "ids"])
+    return run
 
-    def __init__(self, tokenizer_json: str):
-        table = json.loads(tokenizer_json)
-        # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        rest = [byte for byte in range(256) if byte not in set(plain)]
-        byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(rest)}
-        texts = {i: bytes(byte_of[c] for c in token) for token, i in table["model"]["vocab"].items() if all(c in byte_of for c in token)}
-        texts |= {token["id"]: token["content"].encode() for token in table["added_tokens"]}
-        ordered = [texts.get(i, b"") for i in range(max(texts) + 1)]
-        self.sizes = np.array([len(text) for text in ordered])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.data = np.frombuffer(b"".join(ordered), np.uint8)
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """UTF-8 text of each document; bytes that are no UTF-8 become replacement characters."""
-        sizes = self.sizes[ids]
-        raw = self.data[expand(self.starts[ids], sizes)].tobytes()
-        places = np.concatenate([[0], np.cumsum(sizes)])[bounds].tolist()
-        return [raw[a:b].decode(errors="replace").encode() for a, b in zip(places[:-1], places[1:])]
+def _decoding(shared: Broadcast, names: list[str], column: str):
+    """A task that adds the text of ``ids`` to the columns ``names``; bytes that are no UTF-8 become replacement characters."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = ByteVocabulary(shared.value[0])
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                packed = [value or b"" for value in part.column("ids").to_pylist()]
+                bounds = np.concatenate([[0], np.cumsum([len(value) // 4 for value in packed], dtype=np.int64)])
+                ids = np.frombuffer(b"".join(packed), np.uint32)
+                sizes = vocabulary.sizes[ids]
+                raw = vocabulary.data[expand(vocabulary.starts[ids], sizes)].tobytes()
+                places = np.concatenate([[0], np.cumsum(sizes)])[bounds].tolist()
+                texts = [raw[a:b].decode(errors="replace").encode() for a, b in zip(places[:-1], places[1:])]
+                yield pa.record_batch([*(part.column(name) for name in names), pa.array(texts, pa.binary()).cast(pa.string())], [*names, column])
+    return run
 
 
 def encode(docs: DataFrame, tokenizer_json: str, lexicon: Transducer | None = None) -> DataFrame:
@@ -68,18 +86,24 @@ def encode(docs: DataFrame, tokenizer_json: str, lexicon: Transducer | None = No
     Frequent words get their ids from the transducer; each other different word is merged by the tokenizer itself, so
     the ids are exactly the tokenizer's, without special tokens added. A null text is empty. A column ``ids`` of ``docs`` is replaced.
     """
-    spark = docs.sparkSession
     names = [name for name in docs.columns if name != "ids"]
-    shared = spark.sparkContext.broadcast((tokenizer_json, lexicon or build_lexicon(docs, tokenizer_json)))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, lexicon or build_lexicon(docs, tokenizer_json)))
+    return docs.select(*names).mapInArrow(_encoding(shared, names), docs.select(*names).schema.add("ids", "binary"))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, words = piece_encoder(shared.value[0]), shared.value[1].mapped()
-        for block in ta.blocks(batches):
-            ids, bounds = _encode_block(encoder, words, block)
-            packed = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.record_batch([*(block.rows.column(name) for name in names), pa.array(packed, pa.binary())], [*names, "ids"])
 
-    return docs.select(*names).mapInArrow(run, docs.select(*names).schema.add("ids", "binary"))
+def decode(encoded: DataFrame, tokenizer_json: str, column: str = "decoded") -> DataFrame:
+    """``encoded`` with ``column``: the text that its ``ids`` stand for, special tokens included. Null ids give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast((tokenizer_json,))
+    names = [name for name in encoded.columns if name != column]
+    return encoded.select(*names).mapInArrow(_decoding(shared, names, column), encoded.select(*names).schema.add(column, "string"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, keep: list[str], column: str = "decoded") -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``ids`` and ``column``, as ``encode`` and ``decode`` give them, in one pass of the same workers."""
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, build_lexicon(docs, tokenizer_json)))
+    first, second = _encoding(shared, keep), _decoding(shared, [*keep, "ids"], column)
+    schema = docs.select(*keep).schema.add("ids", "binary").add(column, "string")
+    return docs.select("text", *[name for name in keep if name != "text"]).mapInArrow(lambda batches: second(first(batches)), schema)
 
 
 def _encode_block(encoder: PieceEncoder, words: Transducer, block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -91,28 +115,10 @@ def _encode_block(encoder: PieceEncoder, words: Transducer, block: ta.Block) ->
     return join_ids(np.concatenate([words.ids, ids]), np.concatenate([words.bounds[:-1], bounds + words.bounds[-1]]), which, ranges)
 
 
-def decode(encoded: DataFrame, tokenizer_json: str, column: str = "decoded") -> DataFrame:
-    """``encoded`` with ``column``: the text that its ``ids`` stand for, special tokens included. Null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
-    names = [name for name in encoded.columns if name != column]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                packed = [value or b"" for value in part.column("ids").to_pylist()]
-                bounds = np.concatenate([[0], np.cumsum([len(value) // 4 for value in packed], dtype=np.int64)])
-                texts = decoder.decode(np.frombuffer(b"".join(packed), np.uint32), bounds)
-                yield pa.record_batch([*(part.column(name) for name in names), pa.array(texts, pa.binary()).cast(pa.string())], [*names, column])
-
-    return encoded.select(*names).mapInArrow(run, encoded.select(*names).schema.add(column, "string"))
-
-
 def round_trips(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each of ``documents`` with the byte-level vocabulary, decode the ids again, and digest both."""
     with open(tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
-    encoded = encode(corpus_table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                                              F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    done = encode_and_decode(corpus_table(spark, source_dir, "documents"), vocabulary, keep=["doc_id"])
+    return done.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

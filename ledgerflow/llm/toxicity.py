@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
-from .tables import corpus_table
+from .tables import corpus_table, keep_columns
 
 #: Labelled documents that a model is fitted on at most, those with the least hash of their id.
 MAX_EXAMPLES = 20_000
@@ -138,6 +138,12 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     return docs.select(*names).mapInArrow(run, docs.select(*names).schema.add("score", "double"))
 
 
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without rows that a model learnt from ``labels`` takes for toxic, all columns as they were."""
+    model = fit_toxicity(docs, labels)
+    return keep_columns(docs, ["text"], lambda hidden: score_toxicity(hidden, model).where(F.col("score") < THRESHOLD))
+
+
 def held_out() -> Column:
     """Whether a document is kept from training: a quarter of all ids, by checksum."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
