@@ -1,7 +1,8 @@
 """Prepare ``documents`` for language-model training: filter, deduplicate, decontaminate, redact, encode.
 
 Each stage takes the session, the documents that are left and the folder of the source tables. All but the last return
-documents with their own columns; the last one returns token ids.
+documents with their own columns; the last one returns token ids. Further columns are kept, whatever their names. A null text is an
+empty one. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -9,23 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.llm.decontamination import remove_contaminated
-from ledgerflow.llm.near_duplicates import near_duplicates
+from ledgerflow.llm.near_duplicates import remove_near_duplicates
 from ledgerflow.llm.secrets import redact_secrets
 from ledgerflow.llm.tables import corpus_table, shared_store, tokenizer_path
-from ledgerflow.llm.token_codec import decode, encode
-from ledgerflow.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from ledgerflow.llm.token_codec import encode_and_decode
+from ledgerflow.llm.toxicity import remove_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that a model learnt from ``labels`` doesn't take for toxic."""
-    model = fit_toxicity(docs, corpus_table(spark, source_dir, "labels"))
-    return score_toxicity(docs, model).where(F.col("score") < THRESHOLD).select(docs.columns)
+    return remove_toxic(docs, corpus_table(spark, source_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group that is 80 % alike in five-word shingles."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts masked."""
+    """All documents, with secrets that only one owner has masked in their texts."""
     return redact_secrets(docs)
 
 
@@ -42,7 +41,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
     """Token ids of each document (packed unsigned 32-bit integers), checked by decoding them again."""
     with open(tokenizer_path(None, "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
-    decoded = decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, vocabulary, keep=["doc_id", "text"])
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("token ids don't decode to their text"))).alias("ids"),
                           (F.length("ids") / 4).cast("long").alias("n_tokens"))
