@@ -15,15 +15,6 @@ from pyspark.sql import functions as F
 # them in lower case (\u000b), the JVM writer in upper case (\u000B).
 _UPPER_HEX_ESCAPES = ["000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"]
 
-# A JSON string token, written with possessive quantifiers so long values do
-# not recurse in the regex engine.
-JSON_STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# One "key": value pair of a flat object; the value is a string token or a
-# bare scalar (number, true, false, null).
-_PAIR = r'(' + JSON_STRING_TOKEN + r')\s*+:\s*+(' + JSON_STRING_TOKEN + r'|[^,}\s]++)'
-# A flat JSON object: no nested objects or arrays outside of strings.
-FLAT_OBJECT = r'\{(?:[^{}\[\]"]++|' + JSON_STRING_TOKEN + r')*+\}'
-
 
 def json_string(col: Column) -> Column:
     """The JSON string literal for a text column (``"null"`` for NULL).
@@ -68,48 +59,21 @@ def sorted_object(fields: dict[str, Column], skip_nulls: bool = True) -> Column:
     return python_escapes(F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}")))
 
 
-def canonical_flat_object(raw: Column) -> Column:
-    """Re-serialize the text of a flat JSON object with sorted keys.
-
-    Values are kept exactly as written (numbers are not re-formatted); only
-    the key order and the separators change. Keys are compared by code point,
-    as Python does.
-    """
-    keys = F.regexp_extract_all(raw, F.lit(_PAIR), 1)
-    values = F.regexp_extract_all(raw, F.lit(_PAIR), 2)
-    pairs = F.array_sort(F.arrays_zip(keys.alias("k"), values.alias("v")))
-    rendered = F.transform(pairs, lambda p: F.concat(p["k"], F.lit(": "), p["v"]))
-    return F.concat(F.lit("{"), F.array_join(rendered, ", "), F.lit("}"))
-
-
-def flat_objects(array_text: Column) -> Column:
-    """The flat objects found in the text of a JSON array, in order."""
-    return F.regexp_extract_all(array_text, F.lit("(" + FLAT_OBJECT + ")"), 1)
-
-
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def flat_object_pairs(raw: Column) -> Column:
-    """``array<struct<k, v>>`` of the (quoted key, value token) pairs of a flat JSON object."""
-    keys = F.regexp_extract_all(raw, F.lit(_PAIR), 1)
-    values = F.regexp_extract_all(raw, F.lit(_PAIR), 2)
-    return F.arrays_zip(keys.alias("k"), values.alias("v"))
-
-
-def merged_object(raw: Column, extra: dict[str, Column]) -> Column:
-    """A flat object's text merged with extra serialized fields, keys sorted.
+def merged_object(pairs: Column, extra: dict[str, Column]) -> Column:
+    """The JSON object of ``pairs`` (``array<struct<k, v>>`` of JSON texts) and extra serialized fields, keys sorted.
 
     Extra fields replace same-named fields of the object; a NULL extra value
     is written as ``null``.
     """
     extra_keys = ['"' + k + '"' for k in extra]
-    kept = F.filter(flat_object_pairs(raw), lambda p: ~p["k"].isin(extra_keys))
+    kept = F.filter(pairs, lambda p: ~p["k"].isin(extra_keys))
     added = F.array(*[F.struct(F.lit('"' + k + '"').alias("k"), F.coalesce(v, F.lit("null")).alias("v"))
                       for k, v in extra.items()])
-    pairs = F.array_sort(F.concat(kept, added))
-    rendered = F.transform(pairs, lambda p: F.concat(p["k"], F.lit(": "), p["v"]))
+    rendered = F.transform(F.array_sort(F.concat(kept, added)), lambda p: F.concat(p["k"], F.lit(": "), p["v"]))
     return python_escapes(F.concat(F.lit("{"), F.array_join(rendered, ", "), F.lit("}")))
 
 

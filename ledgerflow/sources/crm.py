@@ -1,17 +1,21 @@
 """CRM API pages: validate envelopes and flatten them into records.
 
 Each landed page is a JSON envelope ``{"data": [record, ...], "pagination":
-{...}}``. Records are flat JSON objects. Record text is taken from the page as
-written, so numbers keep their original spelling in the content hash; the
-tokenization is cross-checked against Spark's JSON parser on every page.
+{...}}`` with its keys in any order. Records are objects of any shape. They are
+written again with sorted keys and with numbers as delivered, so that a record's
+text, and with it its content hash, doesn't depend on how a page spells it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.jsontext import canonical_flat_object, flat_objects, sha256_hex
+from ledgerflow.functions.jsonrecords import json_text, plain_text, read_json
+from ledgerflow.functions.jsontext import sha256_hex
 from ledgerflow.functions.timetext import local_datetime
 
 # The id key of each CRM endpoint.
@@ -22,7 +26,9 @@ ENDPOINT_ID_KEYS = {
     "marketing_spend": "spend_id",
 }
 
-_DATA_ARRAY = r'(?s)^\s*\{\s*"data"\s*:\s*(\[.*\])\s*,\s*"pagination"\s*:\s*\{[^{}]*\}\s*\}\s*$'
+_RECORDS = ("page_id long, record_index int, endpoint string, batch_id string, fetched_at timestamp_ntz, record string, "
+            "record_map map<string,string>, record_pairs array<struct<k:string,v:string>>")
+_PAIRS = pa.list_(pa.struct([("k", pa.string()), ("v", pa.string())]))
 
 
 def record_id(endpoint: Column, record_map: Column) -> Column:
@@ -34,56 +40,59 @@ def record_id(endpoint: Column, record_map: Column) -> Column:
     return expr
 
 
+def _page_records(page_id: int, body: str | None) -> list[dict]:
+    """The records of one page; a page without data has none."""
+    try:
+        page = read_json(body) if body is not None else {}
+    except ValueError as error:
+        raise ValueError(f"CRM page {page_id} is not JSON: {error}") from error
+    data = page.get("data") if isinstance(page, dict) else page
+    if data is None:
+        return []
+    if not isinstance(data, list) or not all(isinstance(record, dict) for record in data):
+        raise ValueError(f"CRM page {page_id}: data is not a list of JSON objects")
+    return data
+
+
+def _flatten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, (page_id, body) in enumerate(zip(batch.column("page_id").to_pylist(), batch.column("body").to_pylist())):
+            records = _page_records(page_id, body)
+            own = pa.array([row] * len(records), pa.int64())
+            yield pa.record_batch({
+                "page_id": batch.column("page_id").take(own), "record_index": pa.array(range(len(records)), pa.int32()),
+                **{name: batch.column(name).take(own) for name in ("endpoint", "batch_id", "fetched_at")},
+                "record": pa.array(map(json_text, records), pa.string()),
+                "record_map": pa.array([[(key, plain_text(value)) for key, value in record.items()] for record in records], pa.map_(pa.string(), pa.string())),
+                "record_pairs": pa.array([[{"k": json_text(key), "v": json_text(record[key])} for key in sorted(record)] for record in records], _PAIRS)})
+
+
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``data`` array.
 
     Output: ``page_id, record_index, endpoint, batch_id, fetched_at, record,
-    record_map``. ``record`` is the element's JSON text as delivered and
-    ``record_map`` its keys with values as text. A page without ``data`` (or
-    with ``data: null``) gives no rows; a page whose ``data`` is not a list of
-    flat objects fails the job.
+    record_map, record_pairs``. ``record`` is the element's JSON text with sorted
+    keys, ``record_map`` its keys with values as text (null for null), and
+    ``record_pairs`` its keys and values as JSON text. A page without ``data`` (or
+    with ``data: null``) gives no rows; a page that is not JSON, or whose ``data`` is
+    not a list of objects, fails the job.
     """
-    data_json = F.get_json_object("body", "$.data")
-    raw_text = F.regexp_extract("body", _DATA_ARRAY, 1)
-    checked = (
-        pages
-        .select("page_id", "endpoint", "batch_id", "fetched_at",
-                data_json.alias("_data"),
-                F.coalesce(F.nullif(raw_text, F.lit("")), data_json).alias("_raw"))
-        .where(F.col("_data").isNotNull())
-        .withColumn("_parsed", F.from_json("_data", "array<map<string,string>>"))
-        .withColumn("_objects", flat_objects(F.col("_raw")))
-    )
-    bad = (~F.col("_data").startswith("[")) | F.col("_parsed").isNull() | \
-        (F.size("_objects") != F.size("_parsed"))
-    guarded = checked.withColumn(
-        "_objects",
-        F.when(bad, F.raise_error(F.concat(F.lit("CRM page "), F.col("page_id").cast("string"),
-                                             F.lit(": data is not a list of flat JSON objects"))))
-        .otherwise(F.col("_objects")))
-    exploded = guarded.select(
-        "page_id", "endpoint", "batch_id", "fetched_at",
-        F.posexplode(F.arrays_zip(F.col("_objects").alias("record"), F.col("_parsed").alias("record_map")))
-        .alias("record_index", "_item"))
-    return exploded.select(
-        "page_id", F.col("record_index").cast("int").alias("record_index"), "endpoint", "batch_id", "fetched_at",
-        F.col("_item.record").alias("record"), F.col("_item.record_map").alias("record_map"))
+    return pages.select("page_id", "endpoint", "batch_id", "fetched_at", "body").mapInArrow(_flatten, _RECORDS)
 
 
 def crm_records(pages: DataFrame) -> DataFrame:
     """Flattened records with their id, update time and content hash.
 
     Adds ``record_id``, ``updated_at_text``, ``updated_at`` (local date-time)
-    and ``record_hash``: SHA-256 of the record with sorted keys and Python's
-    default separators, values as delivered.
+    and ``record_hash``: SHA-256 of ``record``.
     """
     flat = flatten_pages(pages.repartition("page_id"))
     return flat.select(
-        "page_id", "record_index", "endpoint", "batch_id", "fetched_at", "record", "record_map",
+        "page_id", "record_index", "endpoint", "batch_id", "fetched_at", "record", "record_map", "record_pairs",
         record_id(F.col("endpoint"), F.col("record_map")).alias("record_id"),
         F.col("record_map").getItem("updated_at").alias("updated_at_text"),
         local_datetime(F.col("record_map").getItem("updated_at")).alias("updated_at"),
-        sha256_hex(canonical_flat_object(F.col("record"))).alias("record_hash"),
+        sha256_hex(F.col("record")).alias("record_hash"),
     )
 
 

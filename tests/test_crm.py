@@ -8,8 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerflow.jobs import history, marts, staging
-from ledgerflow.sources.tables import read_table
+from ledgerflow.jobs import history, ingest, marts, staging
+from ledgerflow.sources.crm import crm_records, flatten_pages
+from ledgerflow.sources.tables import SCHEMAS, read_table
 from tests.conftest import data_dir
 
 
@@ -74,3 +75,32 @@ def test_current_state_takes_latest_version(spark, pages):
                 latest[(p.endpoint, rid)] = (order, p.batch_id, rec)
     got = {(r.entity, r.record_id): (r.batch_id, json.loads(r.record)) for r in history.crm_current_state(spark, folder).collect()}
     assert got == {k: (v[1], v[2]) for k, v in latest.items()}
+
+
+def _page(page_id, body, endpoint="leads"):
+    return page_id, endpoint, f"b{page_id}", dt.datetime(2026, 1, page_id), 1, body
+
+
+def test_records_of_any_shape_keep_their_hash(spark):
+    """Made-up pages: escaped text, nested values and any order of the envelope's keys."""
+    record = {"lead_id": "l1", "company_name": "café \u2713 \"x\"", "tags": ["a", {"b": None}], "score": 5, "ok": True, "updated_at": "2026-01-01T00:00:00Z"}
+    bodies = [json.dumps({"data": [record], "pagination": {"page": 1}}), json.dumps({"pagination": {"page": 1, "of": [1]}, "data": [record]}, ensure_ascii=False, indent=1),
+              json.dumps({"data": [dict(reversed(record.items()))]}), '{"pagination": {}, "data": [{"lead_id": "l2", "amount": 706.60}]}']
+    rows = crm_records(spark.createDataFrame([_page(i, body) for i, body in enumerate(bodies, 1)], SCHEMAS["crm_pages"])).collect()
+    want = hashlib.sha256(json.dumps(record, sort_keys=True, ensure_ascii=False).encode()).hexdigest()
+    assert [row.record_hash for row in rows[:3]] == [want] * 3 and rows[0].record_map["tags"] == '["a", {"b": null}]'
+    assert rows[3].record == '{"amount": 706.60, "lead_id": "l2"}' and rows[0].record_map["company_name"] == record["company_name"]
+
+
+@pytest.mark.parametrize("body", ['{"data": {"a": 1}}', '{"data": [1]}', '{"data": [{}, null]}', '{"data": [{}]', "[3]"])
+def test_pages_without_a_list_of_objects_fail(spark, body):
+    with pytest.raises(Exception, match="CRM page 1"):
+        flatten_pages(spark.createDataFrame([_page(1, body)], SCHEMAS["crm_pages"])).count()
+
+
+def test_nested_records_reach_the_raw_table(spark, tmp_path):
+    record = {"lead_id": "l1", "tags": [1, {"b": "é"}], "batch_id": "own"}
+    spark.createDataFrame([_page(1, json.dumps({"data": [record, record]}))], SCHEMAS["crm_pages"]).write.parquet(str(tmp_path / "crm_pages.parquet"))
+    row, = ingest.ingest_crm_pages(spark, str(tmp_path), batch_id="b9").collect()
+    payload = json.loads(row.payload)
+    assert payload["tags"] == record["tags"] and payload["batch_id"] == "b9" and payload["record_hash"] == row.record_hash

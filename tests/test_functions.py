@@ -4,10 +4,12 @@ import hashlib
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimals import exact_mean, ratio, ratio0
-from ledgerflow.functions.jsontext import canonical_flat_object, json_string, merged_object, python_datetime_text
+from ledgerflow.functions.jsonrecords import json_text, read_json
+from ledgerflow.functions.jsontext import json_string, merged_object, python_datetime_text
 from ledgerflow.functions.timetext import leading_date, local_datetime, month_spine
 
 
@@ -38,16 +40,17 @@ def test_json_string_matches_python(spark):
                "\\u000B literal", "/slash"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(json_string(F.col("s"))).collect()]
-    fixed = [r[0] for r in df.select(merged_object(F.lit("{}"), {"k": json_string(F.col("s"))})).collect()]
+    fixed = [r[0] for r in df.select(merged_object(F.expr("cast(array() as array<struct<k:string,v:string>>)"), {"k": json_string(F.col("s"))})).collect()]
     assert fixed == ['{"k": ' + json.dumps(s, ensure_ascii=False) + "}" for s in samples]
     assert all(g is not None for g in got)
 
 
-def test_canonical_object_sorts_keys_and_keeps_numbers(spark):
-    raw = '{"b": 706.60, "a": "x, \\"y\\"", "c": null, "a_b": 1e-7}'
-    df = spark.createDataFrame([(raw,)], "r string")
-    got = df.select(canonical_flat_object(F.col("r"))).first()[0]
-    assert got == '{"a": "x, \\"y\\"", "a_b": 1e-7, "b": 706.60, "c": null}'
+def test_record_text_sorts_keys_and_keeps_numbers():
+    raw = '{"b": 706.60, "a": "x, \\"y\\"", "c": null, "a_b": 1e-7, "d": {"z": [1.0, true, {}], "caf\\u00e9": -0}}'
+    assert json_text(read_json(raw)) == '{"a": "x, \\"y\\"", "a_b": 1e-7, "b": 706.60, "c": null, "d": {"café": -0, "z": [1.0, true, {}]}}'
+    for bad in ('{"a": NaN}', '{"a": 1} x', "{'a': 1}"):
+        with pytest.raises(ValueError):
+            read_json(bad)
 
 
 def test_crm_hash_equals_python_on_real_pages(spark):
