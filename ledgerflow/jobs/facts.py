@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.jobs import DEFAULT_AS_OF
 from ledgerflow.jobs.common import open_sources
+from ledgerflow.jobs.ingest import land_crm_deliveries
 from ledgerflow.operators import facts as fx
 from ledgerflow.operators import staging as st
 from ledgerflow.plans.storage import TableStore
+from ledgerflow.session import new_run_path
 from ledgerflow.sources.crm import crm_records
+from ledgerflow.sources.landing import RawRecordTable, normalize_raw, read_landed_lines
 from ledgerflow.sources.tables import SourceTables
 
 
@@ -39,6 +43,19 @@ def fact_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_fact_opportunities(open_sources(spark, source_dir))
 
 
+def opportunity_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The opportunity fact, each row with the raw record, batch and landing folder that its opportunity comes from.
+
+    Every delivered record is landed and loaded into a raw record table first; staging reads that table.
+    """
+    src, run = open_sources(spark, source_dir), new_run_path(spark, "opportunity_lineage")
+    land_crm_deliveries(src.crm_pages, f"{run}/landing")
+    raw = RawRecordTable(spark, f"{run}/raw_records")
+    stored = raw.load(normalize_raw(read_landed_lines(spark, [f"{run}/landing/mock_crm_api"]), DEFAULT_AS_OF), f"{run}/inserted")
+    return fx.fact_opportunities(*[st.stage_crm_from_raw(stored, name) for name in ("opportunities", "leads", "campaigns")],
+                                 st.stage_sales_reps(src.sales_reps), lineage=st.RAW_LINEAGE)
+
+
 def account_usage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     src = open_sources(spark, source_dir)
     return fx.account_usage_daily(st.stage_product_events(src.product_events))

@@ -62,10 +62,11 @@ FACT_OPPORTUNITY_COLUMNS = [
 
 
 def fact_opportunities(opportunities: DataFrame, leads: DataFrame, campaigns: DataFrame,
-                       reps: DataFrame) -> DataFrame:
+                       reps: DataFrame, lineage: tuple[str, ...] = ()) -> DataFrame:
     """Staged opportunities with their lead, own campaign and sales rep, plus won/lost flags.
 
-    A key that matches several staged versions gives one row per match.
+    A key that matches several staged versions gives one row per match. ``lineage``
+    names further columns of the opportunities to carry along.
     """
     o = opportunities.alias("o")
     lead = leads.select(F.col("lead_id").alias("_lead_id"), F.col("company_name").alias("lead_company_name"),
@@ -85,6 +86,7 @@ def fact_opportunities(opportunities: DataFrame, leads: DataFrame, campaigns: Da
         "campaign_channel", "target_segment",
         F.coalesce(F.col("o.opportunity_stage") == "closed_won", F.lit(False)).alias("is_closed_won"),
         F.coalesce(F.col("o.opportunity_stage") == "closed_lost", F.lit(False)).alias("is_closed_lost"),
+        *[f"o.{name}" for name in lineage],
     )
 
 

@@ -144,6 +144,16 @@ def stage_crm_from_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     return stage_crm_entity(crm_records(pages.where(F.col("endpoint") == endpoint)), endpoint)
 
 
+#: Where a staged row comes from, as the raw record table tells it.
+RAW_LINEAGE = ("source_system", "batch_id", "extracted_at", "load_date", "raw_file_path", "record_hash")
+
+
+def stage_crm_from_raw(raw: DataFrame, endpoint: str) -> DataFrame:
+    """Staged rows of one CRM endpoint from the raw record table, with their lineage."""
+    stored = raw.where(F.col("source_entity") == endpoint).withColumn("record_map", F.from_json("payload", "map<string,string>"))
+    return stored.select(*crm_entity_columns(endpoint), *RAW_LINEAGE)
+
+
 # --- Product events ---------------------------------------------------------
 
 def event_record_json(df: DataFrame | None = None) -> Column:

@@ -135,12 +135,12 @@ def test_ndjson_reader_lines_and_failures(spark):
     assert rows == [("dt=1/a.ndjson", 1, "e1", None), ("dt=1/a.ndjson", 4, "e2", "3")]
     with pytest.raises(FileNotFoundError):
         read_ndjson(spark, folder, glob="*.missing")
-    # Made-up malformed lines: an array, broken JSON, a bare string.
-    for bad in ('[1, 2]\n', '{"event_id": \n', '"text"\n'):
+    # Made-up malformed lines: an array, broken JSON, a bare string, text behind the object.
+    for bad in ('[1, 2]\n', '{"event_id": \n', '"text"\n', '{"event_id": "a"}] xyz\n', '{"event_id": "a"}] x}\n'):
         broken = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         _write(broken, "b.ndjson", '{"event_id": "ok"}\n' + bad)
         with pytest.raises(Exception):
-            read_ndjson(spark, broken).collect()
+            read_ndjson(spark, broken).count()
 
 
 def test_crm_pages_reject_non_list_data(spark):
