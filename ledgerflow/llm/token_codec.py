@@ -17,6 +17,8 @@ from .vocabulary import ByteVocabulary
 
 #: Words in the transducer, and their greatest length in bytes.
 LEXICON_WORDS, LEXICON_BYTES = 20_000, 24
+#: Words found less than once in this much text stay out, so that however large the corpus is, a bounded number compete for the places.
+TEXT_PER_USE = 16 << 20
 #: Different words that a task counts before it sends them on.
 COUNTED_WORDS = 1_000_000
 
@@ -45,7 +47,8 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def build_lexicon(docs: DataFrame, tokenizer_json: str, words: int = LEXICON_WORDS) -> Transducer:
     """A transducer of the corpus's most frequent pre-tokens, counted over all documents."""
-    counts = docs.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    least = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_PER_USE
+    counts = docs.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = [bytes(row.word) for row in counts.orderBy(F.desc("n"), "word").limit(words).collect()]
     found = PieceEncoder(tokenizer_json).tokenizer.encode_batch_fast([word.decode() for word in frequent], add_special_tokens=False)
     return Transducer({word: np.array(one.ids, np.uint32).tobytes() for word, one in zip(frequent, found)})
