@@ -11,6 +11,7 @@ import functools
 import os
 
 import numpy as np
+import pandas as pd
 
 from . import textarrays as ta
 from .vocabulary import ByteVocabulary
@@ -63,7 +64,8 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all different pre-tokens in a row, where each one's begin, and which of them every given pre-token is."""
-        hashes, first, which = np.unique(ta.span_hashes(sums, starts, ends), return_index=True, return_inverse=True)
+        which, hashes = pd.factorize(ta.span_hashes(sums, starts, ends))
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))  # numbers are given in order of appearance
         self.blocks += 1
         place = np.searchsorted(self.hashes, hashes)
         known = np.zeros(len(hashes), bool)

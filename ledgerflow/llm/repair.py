@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pandas as pd
 
 from .pretokens import expand
 
@@ -25,24 +26,28 @@ def compress(ids: np.ndarray, terminals: int) -> bytes:
     symbols, following, rules, rounds = ids.astype(np.uint64), terminals, [], []
     while len(rounds) < ROUNDS and len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        # A slot is used at least as often as each of its pairs, so only pairs of well-used slots need sorting.
+        # A slot is used at least as often as each of its pairs, so only pairs of well-used slots need counting one by one.
         slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         likely = np.flatnonzero((np.bincount(slot, minlength=1 << _SLOT_BITS) >= LEAST_USES)[slot])
-        ranked = np.sort(pairs[likely])
-        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else likely
-        frequent = ranked[heads[np.diff(np.append(heads, len(ranked))) >= LEAST_USES]]
-        if not len(frequent):
+        kind, distinct = pd.factorize(pairs[likely])
+        often = np.flatnonzero(np.bincount(kind, minlength=len(distinct)) >= LEAST_USES)
+        if not len(often):
             break
-        found = np.minimum(np.searchsorted(frequent, pairs[likely]), len(frequent) - 1)
-        same = frequent[found] == pairs[likely]
+        often = often[np.argsort(distinct[often])]
+        frequent = distinct[often]
+        rank = np.full(len(distinct), -1)
+        rank[often] = np.arange(len(often))
+        found = rank[kind]
+        same = found >= 0
         place, found = likely[same], found[same]
         # Of overlapping pairs in a row every other one is replaced.
         step = np.arange(len(place))
         run = np.maximum.accumulate(np.where(np.concatenate([[True], place[1:] != place[:-1] + 1]), step, 0))
         taken = (step - run) % 2 == 0
         chosen, which = place[taken], found[taken]
-        used, number = np.unique(which, return_inverse=True)
-        symbols[chosen] = (following + number).astype(np.uint64)
+        in_use = np.bincount(which, minlength=len(frequent)) > 0
+        used, number = np.flatnonzero(in_use), np.cumsum(in_use) - 1
+        symbols[chosen] = (following + number[which]).astype(np.uint64)
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
         symbols = symbols[keep]
