@@ -1,14 +1,19 @@
-"""Jobs on accounts and their billing: health, retention, activation, reconciliation and recovery."""
+"""Jobs on accounts, billing and sales: health, retention, activation, reconciliation, recovery, open deals and payback."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.jobs import DEFAULT_AS_OF
 from ledgerflow.jobs.common import open_sources
 from ledgerflow.operators import accounts as ac
 from ledgerflow.operators import billing as bl
+from ledgerflow.operators import history as hx
+from ledgerflow.operators import pipeline as pl
 from ledgerflow.operators import staging as st
+from ledgerflow.plans.storage import TableStore
+from ledgerflow.sources.crm import crm_records
 
 FIRST_DAY = "2025-01-01 00:00:00"
 
@@ -41,3 +46,20 @@ def payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoices that were collected after a failed first payment, by month and reason."""
     src = open_sources(spark, source_dir)
     return bl.payment_recovery(src.invoices, src.payments)
+
+
+def open_deals_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open sales pipeline after every CRM run, with the deals added, won and lost since the run before."""
+    pages = open_sources(spark, source_dir).crm_pages
+    return pl.open_deals_weekly(pages, crm_records(pages.where("endpoint = 'opportunities'")))
+
+
+def campaign_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether and when the accounts that each campaign won paid back its marketing spend."""
+    src = open_sources(spark, source_dir)
+    records = crm_records(src.crm_pages.where("endpoint in ('opportunities', 'marketing_spend')"))
+    # Parsing the pages is the costly step, and both entities need it.
+    latest = TableStore.for_run(spark, "campaign_payback").write(hx.latest_versions(records), "latest_records").withColumn(
+        "record_map", F.from_json("record", "map<string,string>"))
+    deals, spend = [latest.where(F.col("entity") == name).select(*st.crm_entity_columns(name)) for name in ("opportunities", "marketing_spend")]
+    return pl.campaign_payback(deals, spend, src.payments, src.invoices, src.refunds)

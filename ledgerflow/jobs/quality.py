@@ -10,6 +10,7 @@ from ledgerflow.jobs.common import open_sources
 from ledgerflow.jobs.facts import build_fact_payments
 from ledgerflow.operators import quality as dq
 from ledgerflow.operators import staging as st
+from ledgerflow.operators.usage import DAILY_TYPE_COUNTS
 from ledgerflow.plans.build import ModelBuild
 from ledgerflow.sources.crm import crm_records
 from ledgerflow.sources.tables import SourceTables
@@ -79,7 +80,7 @@ def check_not_future(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
 
 
 def check_suite(build: ModelBuild, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every declared data test, one aggregate per table plus keyed checks."""
+    """Every data test of the suite, each table read once."""
     src = build.src
     staged = {
         "plans": st.stage_plans(src.plans), "accounts": st.stage_accounts(src.accounts),
@@ -115,10 +116,10 @@ def check_suite(build: ModelBuild, as_of: str = DEFAULT_AS_OF) -> DataFrame:
                                                "refunded_amount", dq.over_refunded(), "warn"))
     checks["product_events"].append(dq.RowCheck("event_timestamp_not_future", "product_events",
                                                 "event_timestamp", dq.in_future(as_of)))
-    results = [dq.evaluate_row_checks(staged[t], cs) for t, cs in checks.items() if cs]
-    results += [dq.evaluate_unique(staged[t], t, key) for t, key in keys.items()]
-    results += [dq.evaluate_relationship(staged["customers"], "customers", staged["accounts"]),
-                dq.evaluate_relationship(staged["subscriptions"], "subscriptions", staged["accounts"])]
+    for child in ("customers", "subscriptions"):
+        staged[child] = dq.with_parent_flag(staged[child], staged["accounts"])
+        checks[child].append(dq.RowCheck("relationships", child, "account_id", F.col("_orphan")))
+    results = [dq.evaluate_checks(staged[t], cs, [dq.unique_check(t, keys[t])] if t in keys else []) for t, cs in checks.items()]
     return dq.finish_suite(results)
 
 
@@ -127,6 +128,53 @@ def run_check_suite(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     return build.table("check_results", lambda: check_suite(build, as_of))
 
 
+#: Mart columns that may be NULL in a published mart; the counts per event type may be, too.
+OPTIONAL_COLUMNS = {
+    "target_segment", "pipeline_amount", "sales_team", "sales_region", "target_new_customers", "gross_paid_revenue", "refunded_revenue",
+    "clawback_revenue", "above_quota_revenue", "paid_invoice_count", "paying_accounts", "refund_amount", "active_subscriptions",
+    "churned_subscriptions", "attempted_payments", "failed_payments", "refunded_payments", "report_export_accounts", "cancellation_started_accounts",
+    *[column for column, _ in DAILY_TYPE_COUNTS]}
+
+
+def published_model_tests(columns: dict[str, list[str]], as_of: str = DEFAULT_AS_OF) -> list[dq.ModelTest]:
+    """The tests declared on the published dimensions, facts and marts, whose ``columns`` are given by model."""
+    test = dq.ModelTest
+    marts = ["revenue_monthly", "product_usage_daily", "marketing_roi_monthly", "sales_commissions_monthly", "data_quality_summary"]
+    keyed = ["dim_accounts", "dim_customers", "dim_sales_reps", "fact_payments", "fact_opportunities", "event_fact_incremental", *marts[:2]]
+    required = [(model, columns[model][0]) for model in keyed] + [
+        ("dim_accounts", "account_name"), ("dim_customers", "account_id"), ("fact_payments", "account_id"), ("fact_opportunities", "account_id"),
+        ("event_fact_incremental", "account_id"), ("fact_payments", "net_paid_amount"), ("fact_opportunities", "opportunity_stage"),
+        ("event_fact_incremental", "event_type"), ("event_fact_incremental", "event_timestamp")]
+    required += [(model, column) for model in marts for column in columns[model] if column not in OPTIONAL_COLUMNS]
+    amounts = {"revenue_monthly": ["gross_revenue", "mrr", "arr"], "marketing_roi_monthly": ["marketing_spend"], "sales_commissions_monthly": [
+        "target_revenue", "base_commission_amount", "accelerator_commission_amount", "clawback_amount", "commission_payout"]}
+    return [*[test(model, columns[model][0], "unique") for model in keyed],
+            *[test(model, column, "not_null") for model, column in dict.fromkeys(required)],
+            *[test(model, column, "amount_non_negative") for model, own in amounts.items() for column in own],
+            test("fact_payments", "net_paid_amount", "amount_non_negative", "warn"),
+            test("fact_payments", "refunded_amount", "refund_not_greater_than_payment", "warn"),
+            test("data_quality_summary", "severity", "accepted_values", argument=("warn", "error")),
+            test("data_quality_summary", "status", "accepted_values", argument=("pass", "warn", "fail")),
+            test("event_fact_incremental", "event_timestamp", "event_timestamp_not_future", argument=as_of)]
+
+
+def check_published_models(spark: SparkSession, source_dir: str, tests: list[dq.ModelTest] | None = None,
+                           event_fact: DataFrame | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the declared ``tests`` (by default :func:`published_model_tests`) on the published models.
+
+    ``event_fact`` is the stored event fact; without it, the staged events stand for it.
+    """
+    build = ModelBuild.new(spark, source_dir, "check_published_models", as_of)
+    src = build.src
+    models = {
+        "dim_accounts": lambda: st.stage_accounts(src.accounts), "dim_customers": lambda: st.stage_customers(src.customers),
+        "dim_sales_reps": lambda: st.stage_sales_reps(src.sales_reps), "fact_payments": build.fact_payments, "fact_opportunities": build.fact_opportunities,
+        "event_fact_incremental": lambda: build.staged_events() if event_fact is None else event_fact,
+        "revenue_monthly": build.revenue_monthly, "product_usage_daily": build.product_usage_daily, "marketing_roi_monthly": build.marketing_roi_monthly,
+        "sales_commissions_monthly": build.sales_commissions_monthly, "data_quality_summary": build.data_quality_summary}
+    return dq.check_models(models, published_model_tests({name: make().columns for name, make in models.items()}, as_of) if tests is None else tests)
+
+
 def data_quality_summary(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return ModelBuild.new(spark, source_dir, "data_quality_summary", as_of).data_quality_summary()
 

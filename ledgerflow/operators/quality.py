@@ -7,6 +7,7 @@ table in a single aggregate over one scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -153,28 +154,72 @@ def _status(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).when(severity == "warn", F.lit("warn")).otherwise(F.lit("fail"))
 
 
-def evaluate_row_checks(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
-    """Evaluate every check of one table in one aggregate over a single scan."""
-    counts = df.agg(*[F.count_if(c.violation).alias(f"_c{i}") for i, c in enumerate(checks)])
+def evaluate_checks(df: DataFrame, checks: list[RowCheck], unique: list[RowCheck] = ()) -> DataFrame:
+    """Evaluate every check of one table in one scan.
+
+    ``unique`` holds at most one check for repeated values. The rows are then added up by that column, so the groups tell which non-NULL values
+    several rows hold, and carry the violations of all other checks along.
+    """
+    sums = [F.count_if(c.violation).alias(f"_c{i}") for i, c in enumerate(checks)]
+    if unique:
+        by_value = df.groupBy(F.col(unique[0].column_name).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+        repeated = F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1))
+        sums = [F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(checks))]
+        df, sums, checks = by_value, [*sums, repeated.alias(f"_c{len(checks)}")], [*checks, unique[0]]
     rows = F.array(*[F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.model).alias("model"),
                               F.lit(c.column_name).alias("column_name"), F.lit(c.severity).alias("severity"),
                               F.col(f"_c{i}").alias("failures")) for i, c in enumerate(checks)])
-    return counts.select(F.inline(rows))
+    return df.agg(*sums).select(F.inline(rows))
+
+
+def unique_check(model: str, column: str, severity: str = "error") -> RowCheck:
+    return RowCheck("unique", model, column, F.lit(False), severity)
+
+
+def with_parent_flag(child: DataFrame, parents: DataFrame, key: str = "account_id") -> DataFrame:
+    """``child`` with ``_orphan``: whether its non-NULL key has no parent row."""
+    known = parents.select(F.col(key).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    return child.join(known, F.col(key) == F.col("_parent"), "left").withColumn(
+        "_orphan", F.col(key).isNotNull() & F.col("_parent").isNull()).drop("_parent")
+
+
+@dataclass(frozen=True)
+class ModelTest:
+    """A test that a user declares on a column of a published model.
+
+    ``check_name`` is ``unique`` or a key of :data:`MODEL_CHECKS`; ``argument`` holds the accepted values, or the time that nothing may exceed.
+    """
+    model: str
+    column_name: str
+    check_name: str
+    severity: str = "error"
+    argument: tuple[str, ...] | str | None = None
 
 
-def evaluate_unique(df: DataFrame, model: str, column: str) -> DataFrame:
-    """``unique``: the number of non-NULL values held by more than one row."""
-    repeated = repeated_keys(df, column, model)
-    return repeated.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("unique").alias("check_name"), F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.lit("error").alias("severity"), "failures")
+#: What violates each check, from the column and the test's argument.
+MODEL_CHECKS = {
+    "not_null": lambda column, _: F.col(column).isNull(),
+    "accepted_values": lambda column, values: F.col(column).isNotNull() & ~F.col(column).isin(list(values)),
+    "amount_non_negative": lambda column, _: F.col(column) < 0,
+    "refund_not_greater_than_payment": lambda column, _: F.col(column) > F.col("payment_amount"),
+    "event_timestamp_not_future": lambda column, as_of: in_future(as_of, column),
+}
 
 
-def evaluate_relationship(child: DataFrame, model: str, parents: DataFrame) -> DataFrame:
-    missing = orphans(child, model, child.columns[0], parents)
-    return missing.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("relationships").alias("check_name"), F.lit(model).alias("model"),
-        F.lit("account_id").alias("column_name"), F.lit("error").alias("severity"), "failures")
+def check_models(models: dict[str, Callable[[], DataFrame]], tests: list[ModelTest]) -> DataFrame:
+    """Failures and status of every declared test; only models with tests are built, and each is read once."""
+    for test in tests:
+        if test.model not in models or test.check_name not in {"unique", *MODEL_CHECKS}:
+            raise ValueError(f"unknown model or check: {test.model}, {test.check_name}")
+    results = []
+    for model in dict.fromkeys(test.model for test in tests):
+        own = [test for test in tests if test.model == model]
+        df = models[model]()
+        rows = [RowCheck(t.check_name, model, t.column_name, MODEL_CHECKS[t.check_name](t.column_name, t.argument), t.severity)
+                for t in own if t.check_name != "unique"]
+        unique = [unique_check(model, t.column_name, t.severity) for t in own if t.check_name == "unique"]
+        results += [evaluate_checks(df, rows, unique[:1]), *[evaluate_checks(df, [], [one]) for one in unique[1:]]]
+    return finish_suite(results).select("model", "column_name", "check_name", "severity", "failures", "status")
 
 
 def finish_suite(results: list[DataFrame]) -> DataFrame:
