@@ -95,9 +95,8 @@ def campaign_touch_attribution(spark: SparkSession, source_dir: str, window_days
     return cta(st.stage_crm_entity(records, "opportunities"), st.stage_crm_entity(records, "leads"), window_days)
 
 
-def compensation_plan_versions(spark: SparkSession, source_dir: str, base_rate: str = "0.05",
-                               accelerator_rate: str = "0.08") -> DataFrame:
-    """Quota plan versions per rep with their rates and a target audit."""
-    src = open_sources(spark, source_dir)
-    return cm.compensation_plan_versions(st.stage_sales_targets(src.sales_targets), st.stage_sales_reps(src.sales_reps),
-                                         base_rate, accelerator_rate)
+def compensation_plan_versions(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Commissions by the compensation plans in force, against what the commission mart pays out."""
+    build = ModelBuild.new(spark, source_dir, "compensation_plan_versions", as_of)
+    flagged = cm.flag_commissions(cm.attribute_payments(build.fact_payments(), build.fact_opportunities()))
+    return cm.compensation_plan_versions(flagged, build.sales_commissions_monthly(), build.src.compensation_plans, st.stage_sales_reps(build.src.sales_reps))

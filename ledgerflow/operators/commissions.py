@@ -131,55 +131,65 @@ def sales_commissions_monthly(earnings: DataFrame, targets: DataFrame, reps: Dat
     )
 
 
+def plan_periods(plans: DataFrame) -> DataFrame:
+    """Each plan version with ``effective_to``, the day on which the next version of the same rep or team begins.
 
-
-PLAN_VERSION_COLUMNS = [
-    "sales_rep_id", "sales_rep_name", "sales_team", "plan_version", "effective_from", "effective_to",
-    "target_revenue", "target_new_customers", "base_rate", "accelerator_rate", "target_months",
-    "months_without_target", "conflicting_target_months", "off_month_start_targets", "rep_is_active",
-]
+    Teams are compared without regard to case. Of versions with the same first day the one created last counts (tie: greatest id).
+    """
+    scope = F.struct("sales_rep_id", F.when(F.col("sales_rep_id").isNull(), F.lower("team")).alias("team"))
+    chosen = plans.where(F.col("effective_from").isNotNull() & F.coalesce("sales_rep_id", "team").isNotNull()).groupBy(
+        scope.alias("_scope"), "effective_from").agg(
+        F.max(F.struct("created_at", "compensation_plan_id", "base_rate", "accelerator_rate")).alias("_version"))
+    following = Window.partitionBy("_scope").orderBy("effective_from")
+    return chosen.select("_scope.*", "effective_from", F.lead("effective_from").over(following).alias("effective_to"),
+                         "_version.compensation_plan_id", "_version.base_rate", "_version.accelerator_rate")
 
 
-def compensation_plan_versions(targets: DataFrame, reps: DataFrame, base_rate: str = "0.05",
-                               accelerator_rate: str = "0.08") -> DataFrame:
-    """Versioned quota plans per rep, with the commission rates they apply and an audit of the targets.
+def with_plan_in_force(rows: DataFrame, day: str, reps: DataFrame, periods: DataFrame) -> DataFrame:
+    """``rows`` with ``plan``: the version in force for the row's ``sales_rep_id`` on ``day``, NULL where there is none.
 
-    A rep's plan changes when its monthly quota (target revenue and new
-    customers) changes: consecutive target months with the same quota form one
-    version, effective from its first month until the next version starts.
-    Target dates are read as their month. The audit columns count, per
-    version, the months of its effective span that have no target, the months with
-    two or more different targets (the commission mart gives each its own
-    row) and targets not dated on the 1st.
+    A rep's own plan goes before the plan of the team. Both are joined on equal keys, and at most one version of each fits.
     """
-    month = F.trunc("target_month", "month")
-    per_month = targets.where(F.col("sales_rep_id").isNotNull() & F.col("target_month").isNotNull()).groupBy(
-        "sales_rep_id", month.alias("month")).agg(
-        F.min_by(F.struct("target_revenue", "target_new_customers"), F.struct("target_revenue", "target_id"))
-        .alias("quota"),
-        (F.count_distinct(F.struct("target_revenue", "target_new_customers")) > 1).alias("conflict"),
-        F.count_if(F.dayofmonth("target_month") != 1).alias("off_start"))
-    w = Window.partitionBy("sales_rep_id").orderBy("month")
-    changed = F.coalesce(F.lag("quota").over(w) != F.col("quota"), F.lit(True))
-    numbered = per_month.withColumn("plan_version", F.sum(changed.cast("int")).over(w))
-    versions = numbered.groupBy("sales_rep_id", "plan_version").agg(
-        F.min("month").alias("effective_from"), F.max("month").alias("_last"),
-        F.first("quota").alias("quota"), F.count(F.lit(1)).alias("target_months"),
-        F.count_if("conflict").alias("conflicting_target_months"),
-        F.sum("off_start").alias("off_month_start_targets"))
-    vw = Window.partitionBy("sales_rep_id").orderBy("plan_version")
-    spanned = versions.withColumn("effective_to", F.lead("effective_from").over(vw))
-    span_end = F.coalesce(F.col("effective_to"), F.add_months(F.col("_last"), 1))
-    span_months = F.months_between(span_end, F.col("effective_from")).cast("int")
-    rep = reps.select(F.col("sales_rep_id").alias("_rep"), "sales_rep_name", F.col("team").alias("sales_team"),
-                      F.col("is_active").alias("rep_is_active"))
-    return spanned.join(rep, F.col("sales_rep_id") == F.col("_rep"), "left").select(
-        "sales_rep_id", "sales_rep_name", "sales_team", F.col("plan_version").cast("int"), "effective_from",
-        "effective_to", F.col("quota.target_revenue").cast(AMOUNT).alias("target_revenue"),
-        F.col("quota.target_new_customers").alias("target_new_customers"),
-        F.lit(Decimal(base_rate)).cast(RATE).alias("base_rate"),
-        F.lit(Decimal(accelerator_rate)).cast(RATE).alias("accelerator_rate"),
-        F.col("target_months").cast("bigint"),
-        (span_months - F.col("target_months")).cast("bigint").alias("months_without_target"),
-        F.col("conflicting_target_months").cast("bigint"), F.col("off_month_start_targets").cast("bigint"),
-        "rep_is_active")
+    teams = reps.where(F.col("sales_rep_id").isNotNull()).groupBy(F.col("sales_rep_id").alias("_rep")).agg(F.lower(F.max("team")).alias("_team"))
+    found = rows.join(teams, F.col("sales_rep_id") == F.col("_rep"), "left").drop("_rep")
+    for key, column, level in (("sales_rep_id", "sales_rep_id", "rep"), ("_team", "team", "team")):
+        version = periods.where(F.col(column).isNotNull()).select(
+            F.col(column).alias("_key"), F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"),
+            F.struct(F.lit(level).alias("level"), "compensation_plan_id", "base_rate", "accelerator_rate").alias(f"_{level}_plan"))
+        in_force = (F.col(key) == F.col("_key")) & (F.col(day) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(day) < F.col("_to")))
+        found = found.join(version, in_force, "left").drop("_key", "_from", "_to")
+    return found.withColumn("plan", F.coalesce("_rep_plan", "_team_plan")).drop("_rep_plan", "_team_plan", "_team")
+
+
+def compensation_plan_versions(flagged: DataFrame, payouts: DataFrame, plans: DataFrame, reps: DataFrame) -> DataFrame:
+    """Audit every row of the commission mart against the compensation plans in force.
+
+    Each eligible payment earns the base rate of the plan in force on its day, and a refund claws back at that same rate. Revenue above quota earns the
+    accelerator rate of the plan in force at the month's end, none if the plan names none. ``audit`` compares the result, at least 0, with the payout:
+    ``no_plan`` if some revenue, or the month's end, has no plan, else ``matches``, ``underpaid`` or ``overpaid``.
+    """
+    periods, zero = plan_periods(plans), F.lit(0).cast(RATE)
+    daily = flagged.where(F.col("is_commission_eligible") & F.col("sales_rep_id").isNotNull()).groupBy(
+        "sales_rep_id", F.to_date("payment_date").alias("_day")).agg(
+        F.sum("net_paid_amount").cast(AMOUNT).alias("_net"),
+        F.coalesce(F.sum(F.when(F.col("has_30_day_clawback"), F.col("refunded_amount"))), F.lit(0)).cast(AMOUNT).alias("_clawed"))
+    rate = F.col("plan.base_rate")
+    earned = with_plan_in_force(daily, "_day", reps, periods).groupBy(
+        F.col("sales_rep_id").alias("_earner"), F.trunc("_day", "month").alias("_month")).agg(
+        F.sum(F.col("_net") * rate).cast(RATE).alias("_base"), F.sum(F.col("_clawed") * rate).cast(RATE).alias("_claw"),
+        F.coalesce(F.sum(F.when(rate.isNull(), F.col("_net"))), F.lit(0)).cast(AMOUNT).alias("_unplanned"),
+        F.count_if(rate.isNull()).alias("_days_without_plan"))
+    month_ends = with_plan_in_force(payouts.withColumn("_end", F.last_day("commission_month")), "_end", reps, periods)
+    joined = month_ends.join(earned, (F.col("sales_rep_id") == F.col("_earner")) & (F.to_date("commission_month") == F.col("_month")), "left")
+    base, claw = F.coalesce("_base", zero), F.coalesce("_claw", zero)
+    accelerator = F.coalesce(F.col("above_quota_revenue") * F.col("plan.accelerator_rate"), zero).cast(RATE)
+    planned = F.greatest(base + accelerator - claw, zero).cast(RATE)
+    difference = F.col("commission_payout") - F.col("planned_payout")
+    return joined.select(
+        F.to_date("commission_month").alias("commission_month"), "sales_rep_id", "target_revenue", "plan.compensation_plan_id", F.col("plan.level").alias("plan_level"),
+        "plan.base_rate", "plan.accelerator_rate", "commissionable_revenue", F.coalesce("_unplanned", F.lit(0)).cast(AMOUNT).alias("revenue_without_plan"),
+        base.alias("planned_base_commission"), accelerator.alias("planned_accelerator_commission"), claw.alias("planned_clawback"),
+        planned.alias("planned_payout"), "commission_payout", "_days_without_plan", F.col("plan").isNull().alias("_no_plan")).select(
+        "*", difference.cast(RATE).alias("payout_difference"),
+        F.when(F.col("_no_plan") | (F.col("_days_without_plan") > 0), "no_plan").when(difference == 0, "matches")
+        .when(difference < 0, "underpaid").otherwise("overpaid").alias("audit")).drop("_days_without_plan", "_no_plan")

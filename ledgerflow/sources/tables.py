@@ -49,6 +49,8 @@ SCHEMAS: dict[str, StructType] = {
                           ("hire_date", D), ("is_active", B)),
     "sales_targets": _schema(("target_id", S), ("sales_rep_id", S), ("target_month", D), ("target_revenue", M),
                              ("target_new_customers", I), ("created_at", TS)),
+    "compensation_plans": _schema(("compensation_plan_id", S), ("team", S), ("sales_rep_id", S), ("effective_from", D),
+                                  ("base_rate", DecimalType(5, 4)), ("accelerator_rate", DecimalType(5, 4)), ("created_at", TS)),
     "crm_pages": _schema(("page_id", L), ("endpoint", S), ("batch_id", S), ("fetched_at", TS),
                          ("page_number", I), ("body", S)),
     "product_events": _schema(*[(name, S) for name in EVENT_FIELDS], ("source_file", S), ("line_number", I)),

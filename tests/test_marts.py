@@ -175,20 +175,32 @@ def test_usage_counts_a_shared_user_once_and_rates_need_accounts(spark):
     assert rows["2026-01-01"].activation_rate is None and rows["2026-01-02"].total_events == 0
 
 
-def test_plan_versions_follow_quota_changes(spark):
-    targets = spark.createDataFrame([
-        ("t1", "r1", dt.date(2026, 1, 1), D("100.00"), 1, None), ("t2", "r1", dt.date(2026, 2, 1), D("100.00"), 1, None),
-        ("t3", "r1", dt.date(2026, 4, 15), D("200.00"), 1, None),   # March missing; dated mid-month
-        ("t4", "r1", dt.date(2026, 5, 1), D("200.00"), 1, None), ("t5", "r1", dt.date(2026, 5, 1), D("300.00"), 1, None),
-    ], "target_id string, sales_rep_id string, target_month date, target_revenue decimal(12,2), "
-       "target_new_customers int, created_at timestamp_ntz")
-    reps = spark.createDataFrame([("r1", "Ann", "t", "x", None, False)],
-                                 "sales_rep_id string, sales_rep_name string, team string, region string, hire_date date, is_active boolean")
-    rows = cm.compensation_plan_versions(targets, reps).orderBy("plan_version").collect()
-    assert [(r.plan_version, str(r.effective_from), str(r.effective_to), r.target_revenue, r.target_months,
-             r.months_without_target, r.conflicting_target_months, r.off_month_start_targets) for r in rows] == [
-        (1, "2026-01-01", "2026-04-01", D("100.00"), 2, 1, 0, 0),
-        (2, "2026-04-01", "None", D("200.00"), 2, 0, 1, 1)]
+def test_payouts_are_audited_against_the_plan_in_force(spark):
+    day = dt.date
+    plans = spark.createDataFrame([
+        ("p1", "SMB", None, day(2026, 1, 1), D("0.0500"), D("0.1000"), T(2025, 12, 1)),
+        ("p2", "smb", None, day(2026, 1, 15), D("0.0600"), None, T(2026, 1, 2)),              # same team, no accelerator
+        ("p3", "SMB", None, day(2026, 1, 15), D("0.9000"), D("0.9000"), T(2026, 1, 1)),       # same day, created earlier: never counts
+        ("p4", None, "r2", day(2026, 1, 10), D("0.1000"), D("0.2000"), T(2026, 1, 1)),        # goes before the team's plan
+        ("p5", "SMB", None, None, D("0.9000"), D("0.9000"), T(2026, 1, 1)),
+    ], "compensation_plan_id string, team string, sales_rep_id string, effective_from date, base_rate decimal(5,4), accelerator_rate decimal(5,4), created_at timestamp_ntz")
+    reps = spark.createDataFrame([("r1", "SMB"), ("r2", "SMB"), ("r3", None)], "sales_rep_id string, team string")
+    flagged = spark.createDataFrame([
+        ("r1", T(2026, 1, 14, 23), D("100.00"), D("0.00"), True, False), ("r1", T(2026, 1, 15), D("100.00"), D("50.00"), True, True),
+        ("r1", T(2026, 1, 16), D("999.00"), D("0.00"), False, False), ("r2", T(2026, 1, 9), D("100.00"), D("0.00"), True, False),
+        ("r2", T(2026, 1, 10), D("100.00"), D("0.00"), True, False), ("r3", T(2026, 1, 10), D("70.00"), D("0.00"), True, False),
+    ], "sales_rep_id string, payment_date timestamp_ntz, net_paid_amount decimal(12,2), refunded_amount decimal(12,2), is_commission_eligible boolean, has_30_day_clawback boolean")
+    payouts = spark.createDataFrame([
+        (day(2026, 1, 1), "r1", D("150.00"), D("200.00"), D("50.00"), D("8.0000")), (day(2026, 1, 1), "r2", D("100.00"), D("200.00"), D("100.00"), D("20.0000")),
+        (day(2026, 1, 1), "r3", D("0.00"), D("70.00"), D("70.00"), D("9.1000")), (day(2026, 2, 1), "r1", D("10.00"), D("0.00"), D("0.00"), D("1.0000")),
+    ], "commission_month date, sales_rep_id string, target_revenue decimal(18,2), commissionable_revenue decimal(18,2), above_quota_revenue decimal(18,2), commission_payout decimal(18,4)")
+    rows = {(r.sales_rep_id, r.commission_month.month): r for r in cm.compensation_plan_versions(flagged, payouts, plans, reps).collect()}
+    assert {key: (r.compensation_plan_id, r.plan_level, r.planned_payout, r.revenue_without_plan, r.audit) for key, r in rows.items()} == {
+        ("r1", 1): ("p2", "team", D("8.0000"), D("0.00"), "matches"),        # 5 + 6 - 3
+        ("r2", 1): ("p4", "rep", D("35.0000"), D("0.00"), "underpaid"),      # 5 + 10 + 20
+        ("r3", 1): (None, None, D("0.0000"), D("70.00"), "no_plan"),
+        ("r1", 2): ("p2", "team", D("0.0000"), D("0.00"), "overpaid")}
+    assert rows["r2", 1].payout_difference == D("-15.0000")
 
 
 def test_approx_actives_within_five_percent_on_the_same_days(spark):
