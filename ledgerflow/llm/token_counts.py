@@ -15,6 +15,8 @@ from .tables import corpus_table, runs, tokenizer_path
 
 #: Text whose pre-tokens are counted together before they are shuffled.
 COUNTED_BYTES = 4 << 20
+#: Different pre-tokens whose counts a shard holds, with about 100 bytes for each; beyond that it starts afresh and counts some again.
+HELD_BYTES = 256 << 20
 TOKEN_LIMIT = 2048
 
 _ROWS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("texts", pa.binary()), ("sizes", pa.binary()),
@@ -55,28 +57,33 @@ def _frequencies(buckets: int):
 
 
 def _counted(tokenizer_json: str):
-    """Count every different pre-token of a bucket once, and add up what that makes for each document."""
+    """Count every different pre-token of a shard once, and add up what that makes for each document.
+
+    Rows pass one by one, so a pre-token that most documents have takes no more memory than a rare one.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer_json).tokenizer
-        for group in runs(batches, ["bucket"]):
-            rows = group.to_pylist()
-            texts = []
-            for row in rows:
-                ends = np.cumsum(np.frombuffer(row["sizes"], np.uint32)).tolist() if row["texts"] is not None else []
-                texts.append([row["texts"][a:b] for a, b in zip([0, *ends[:-1]], ends)])
-            pieces = dict.fromkeys(text for own in texts for text in own)
-            distinct = list(pieces)
-            for first in range(0, len(distinct), 50_000):
-                part = distinct[first:first + 50_000]
-                for text, found in zip(part, encoder.encode_batch_fast([text.decode() for text in part], add_special_tokens=False)):
-                    pieces[text] = len(found)
-            for row, own in zip(rows, texts):
+        none = pa.array([None], pa.binary())
+        pieces: dict[bytes, int] = {}
+        held = 0
+        for batch in batches:
+            for place in range(batch.num_rows):
+                row = batch.slice(place, 1).to_pylist()[0]
                 if row["texts"] is None:
-                    yield pa.record_batch({"block": [row["block"]], "sums": pa.array([None], pa.binary()), "sizes": [row["sizes"]], "ids": [row["docs"]], "valid": [row["times"]]})
+                    yield pa.record_batch({"block": [row["block"]], "sums": none, "sizes": [row["sizes"]], "ids": [row["docs"]], "valid": [row["times"]]})
                     continue
+                if held > HELD_BYTES:
+                    pieces, held = {}, 0
+                ends = np.cumsum(np.frombuffer(row["sizes"], np.uint32)).tolist()
+                own = [row["texts"][a:b] for a, b in zip([0, *ends[:-1]], ends)]
+                unseen = [text for text in own if text not in pieces]
+                for first in range(0, len(unseen), 50_000):
+                    part = unseen[first:first + 50_000]
+                    for text, found in zip(part, encoder.encode_batch_fast([text.decode() for text in part], add_special_tokens=False)):
+                        pieces[text] = len(found)
+                        held += len(text) + 100
                 counts = np.repeat(np.array([pieces[text] for text in own], np.int64), np.frombuffer(row["uses"], np.uint32))
                 sums = np.bincount(np.frombuffer(row["docs"], np.uint32), counts * np.frombuffer(row["times"], np.uint32)).astype(np.uint32)
-                none = pa.array([None], pa.binary())
                 yield pa.record_batch({"block": [row["block"]], "sums": [sums.tobytes()], "sizes": none, "ids": none, "valid": none})
     return run
 
@@ -104,7 +111,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _frequencies(buckets), "bucket long, block long, texts binary, sizes binary, uses binary, docs binary, times binary")
-    sums = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+    sums = rows.repartition(buckets, "bucket").mapInArrow(
         _counted(tokenizer_json), "block long, sums binary, sizes binary, ids binary, valid binary")
     return sums.repartition(buckets, "block").sortWithinPartitions("block").mapInArrow(_totals, "doc_id long, n_bytes long, n_tokens long")
 
