@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,13 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import textarrays as ta
-from .pretokens import PieceEncoder, pretokens
+from .pretokens import pretokens
 from .tables import corpus_table, runs, tokenizer_path
 
 #: Text whose pre-tokens are counted together before they are shuffled.
 COUNTED_BYTES = 4 << 20
 #: Different pre-tokens whose counts a shard holds, with about 100 bytes for each; beyond that it starts afresh and counts some again.
-HELD_BYTES = 256 << 20
+HELD_BYTES = 64 << 20
 TOKEN_LIMIT = 2048
 
 _ROWS = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("texts", pa.binary()), ("sizes", pa.binary()),
@@ -56,13 +57,23 @@ def _frequencies(buckets: int):
     return run
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
+    """The tokenizer of this file, read once per worker."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _counted(tokenizer_json: str):
     """Count every different pre-token of a shard once, and add up what that makes for each document.
 
     Rows pass one by one, so a pre-token that most documents have takes no more memory than a rare one.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json).tokenizer
+        encoder = _tokenizer(tokenizer_json)
         none = pa.array([None], pa.binary())
         pieces: dict[bytes, int] = {}
         held = 0
