@@ -51,7 +51,7 @@ def opportunity_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     src, run = open_sources(spark, source_dir), new_run_path(spark, "opportunity_lineage")
     land_crm_deliveries(src.crm_pages, f"{run}/landing")
     raw = RawRecordTable(spark, f"{run}/raw_records")
-    stored = raw.load(normalize_raw(read_landed_lines(spark, [f"{run}/landing/mock_crm_api"]), DEFAULT_AS_OF), f"{run}/inserted")
+    stored = raw.load(normalize_raw(read_landed_lines(spark, [f"{run}/landing/mock_crm_api"]), DEFAULT_AS_OF))
     return fx.fact_opportunities(*[st.stage_crm_from_raw(stored, name) for name in ("opportunities", "leads", "campaigns")],
                                  st.stage_sales_reps(src.sales_reps), lineage=st.RAW_LINEAGE)
 
