@@ -55,6 +55,14 @@ def test_incremental_fact_with_lookback_keeps_late_rows(spark):
     assert sorted(r.event_id for r in fact.current().collect()) == ["e1", "e2"]
 
 
+def test_event_fact_has_few_files_per_day(spark):
+    rows = [_event(f"e{i}", f"2026-01-0{i % 5 + 1}T10:00:00Z", line=i) for i in range(400)]
+    events = spark.createDataFrame(rows, EV).repartition(8)
+    fact = EventFact(spark, new_run_path(spark, "test_fact_files"))
+    fact.apply_increment(stage_product_events_with_lineage(events).repartition(8), "run-1")
+    assert fact.current().count() == 400 and len(fact.current().inputFiles()) == 5
+
+
 SUBS = ("extracted_at timestamp_ntz, subscription_id string, account_id string, plan_id string, subscription_status string, "
         "started_at timestamp_ntz, ended_at timestamp_ntz, cancelled_at timestamp_ntz, updated_at timestamp_ntz")
 
