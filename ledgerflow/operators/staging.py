@@ -200,9 +200,10 @@ def stage_product_events(events: DataFrame) -> DataFrame:
     """Distinct landed events over their 13 fields, typed, with ``record_hash``.
 
     Re-sent lines collapse to one row; a reused event id with different
-    content stays as two rows.
+    content stays as two rows. Rows are dealt out before they are compared, so
+    a task holds those of its share, not those of a whole input split.
     """
-    distinct = events.select(*EVENT_FIELDS).distinct()
+    distinct = events.select(*EVENT_FIELDS).repartition(*EVENT_FIELDS).distinct()
     return type_events(distinct)
 
 
@@ -213,5 +214,5 @@ def stage_product_events_with_lineage(events: DataFrame) -> DataFrame:
     ``min_by`` inside the same aggregate that removes the re-sends.
     """
     first = F.min_by("source_file", F.struct("source_file", "line_number")).alias("source_file_path")
-    distinct = events.groupBy(*EVENT_FIELDS).agg(first)
+    distinct = events.repartition(*EVENT_FIELDS).groupBy(*EVENT_FIELDS).agg(first)
     return type_events(distinct, keep=["source_file_path"])

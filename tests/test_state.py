@@ -63,6 +63,15 @@ def test_event_fact_has_few_files_per_day(spark):
     assert fact.current().count() == 400 and len(fact.current().inputFiles()) == 5
 
 
+def test_staged_events_are_dealt_out_before_they_are_compared(spark):
+    from ledgerflow.operators.staging import stage_product_events
+    events = spark.createDataFrame([_event("e1", "2026-01-01T10:00:00Z", line=i) for i in range(3)], EV)
+    for staged in (stage_product_events(events), stage_product_events_with_lineage(events)):
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Aggregate") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]
+        assert staged.count() == 1
+
+
 SUBS = ("extracted_at timestamp_ntz, subscription_id string, account_id string, plan_id string, subscription_status string, "
         "started_at timestamp_ntz, ended_at timestamp_ntz, cancelled_at timestamp_ntz, updated_at timestamp_ntz")
 
