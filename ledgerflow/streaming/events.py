@@ -91,7 +91,7 @@ def stream_account_usage_daily(spark: SparkSession, landing_dir: str, result_pat
         run_key = _run_key(checkpoint, epoch)
         if usage.applied(run_key):
             return
-        new = type_events(batch).select(*_EVENT_SCHEMA.fieldNames()).dropDuplicates(["record_hash"])
+        new = events.prepare(type_events(batch).select(*_EVENT_SCHEMA.fieldNames()).dropDuplicates(["record_hash"]))
         touched = new.select("event_date").distinct()
         days = touched.select(F.col("event_date").alias("_day"))
 
