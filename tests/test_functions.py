@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -45,6 +46,16 @@ def test_json_string_matches_python(spark):
     assert all(g is not None for g in got)
 
 
+def test_code_for_an_event_hash_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    from ledgerflow.operators.staging import event_record_hash
+    from ledgerflow.sources.tables import EVENT_FIELDS
+    path = str(tmp_path / "events")
+    spark.range(1).select(*[F.col("id").cast("string").alias(name) for name in EVENT_FIELDS]).write.parquet(path)
+    spark.read.parquet(path).select(event_record_hash()).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods
+
+
 def test_record_text_sorts_keys_and_keeps_numbers():
     raw = '{"b": 706.60, "a": "x, \\"y\\"", "c": null, "a_b": 1e-7, "d": {"z": [1.0, true, {}], "caf\\u00e9": -0}}'
     assert json_text(read_json(raw)) == '{"a": "x, \\"y\\"", "a_b": 1e-7, "b": 706.60, "c": null, "d": {"café": -0, "z": [1.0, true, {}]}}'
