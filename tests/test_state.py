@@ -14,7 +14,7 @@ from ledgerflow.operators.staging import stage_product_events_with_lineage
 from ledgerflow.plans.event_fact import EventFact
 from ledgerflow.plans.versioned import VersionedTable
 from ledgerflow.session import new_run_path
-from ledgerflow.sources.landing import load_audit, load_raw
+from ledgerflow.sources.landing import RawRecordTable, load_audit, load_raw
 from ledgerflow.sources.ndjson import read_ndjson
 from ledgerflow.sources.tables import SCHEMAS, read_table
 from tests.conftest import data_dir
@@ -138,6 +138,16 @@ def test_raw_load_is_idempotent_and_audited(spark):
     assert audit == {"b1": (1, 2, 1), "b2": (1, 2, 1), None: (2, 4, 2)}
 
 
+def test_raw_load_compares_only_keys_of_its_own_source(spark):
+    raw = RawRecordTable(spark, new_run_path(spark, "test_raw_sources") + "/raw")
+    other = [("events", *_raw("h1", "b0", 1)[1:])]
+    raw.load(spark.createDataFrame(other, RAW), system="events")
+    rows = spark.createDataFrame([_raw("h1", "b1", 5), _raw("h2", "b1", 5)], RAW)
+    assert raw.load(rows, system="crm").count() == 2
+    assert raw.load(rows, system="crm").count() == 0
+    assert raw.read().count() == 3
+
+
 def _write(folder, name, text):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
