@@ -117,6 +117,13 @@ def test_snapshot_replay_equals_daily_runs(spark, folder):
     assert open_versions.count() == 0
 
 
+def test_replaced_rows_are_those_with_taken_keys(spark):
+    day = dt.date(2026, 1, 1)
+    fact = spark.createDataFrame([("e1", day), ("e1", None), ("e2", day), (None, day)], "event_id string, event_date date")
+    taken = spark.createDataFrame([("e1",), ("e1",), ("e3",), (None,)], "event_id string")
+    assert sorted(map(tuple, hx.replaced_rows(fact, taken).collect()), key=str) == [("e1", None), ("e1", day)]
+
+
 RAW = ("source_system string, source_entity string, source_table_or_endpoint string, record_hash string, batch_id string, "
        "extracted_at timestamp, load_date date, raw_file_path string, source_file_path string, payload string, loaded_at timestamp")
 
