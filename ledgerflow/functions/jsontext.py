@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What JSON text escapes.
+_SPECIAL = r'["\\\x00-\x1f]'
 # Control characters whose \u00XX escape contains a hex letter; Python writes
 # them in lower case (\u000b), the JVM writer in upper case (\u000B).
 _UPPER_HEX_ESCAPES = ["000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"]
 
 
+def _quoted(col: Column) -> Column:
+    return F.concat(F.lit('"'), col, F.lit('"'))
+
+
 def json_string(col: Column) -> Column:
     """The JSON string literal for a text column (``"null"`` for NULL).
 
@@ -26,8 +32,8 @@ def json_string(col: Column) -> Column:
     """
     # In the open, the writer makes every row slow, also those without such characters; within a transform only those that need it.
     escaped = F.transform(F.array(col), lambda text: F.regexp_replace(F.to_json(F.array(text)), r'^\[|\]$', ''))[0]
-    plain = F.concat(F.lit('"'), col, F.lit('"'))
-    return F.when(col.isNull(), F.lit("null")).when(col.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(plain)
+    plain = _quoted(col)
+    return F.when(col.isNull(), F.lit("null")).when(col.rlike(_SPECIAL), escaped).otherwise(plain)
 
 
 def python_escapes(document: Column) -> Column:
@@ -43,9 +49,9 @@ def without_leading_zeros(col: Column) -> Column:
     return F.when(col.rlike(r'^[0-9]+$'), F.regexp_replace(col, r'^0++(?=[0-9])', '')).otherwise(col)
 
 
-def json_integer_or_string(col: Column) -> Column:
+def json_integer_or_string(col: Column, string=json_string) -> Column:
     """A number when the text is all digits (leading zeros dropped), else a string."""
-    return F.when(col.rlike(r'^[0-9]+$'), without_leading_zeros(col)).otherwise(json_string(col))
+    return F.when(col.rlike(r'^[0-9]+$'), without_leading_zeros(col)).otherwise(string(col))
 
 
 def sorted_object(fields: dict[str, Column], skip_nulls: bool = True) -> Column:
@@ -54,13 +60,23 @@ def sorted_object(fields: dict[str, Column], skip_nulls: bool = True) -> Column:
     With ``skip_nulls`` a NULL value omits its key; otherwise NULL is written
     as ``null``.
     """
-    parts = []
-    for key in sorted(fields):
-        value = fields[key]
-        if not skip_nulls:
-            value = F.coalesce(value, F.lit("null"))
-        parts.append(F.concat(F.lit('"' + key + '": '), value))
-    return python_escapes(F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}")))
+    return python_escapes(_object_text(fields if skip_nulls else {k: F.coalesce(v, F.lit("null")) for k, v in fields.items()}))
+
+
+def _object_text(fields: dict[str, Column]) -> Column:
+    parts = [F.concat(F.lit('"' + key + '": '), fields[key]) for key in sorted(fields)]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))
+
+
+def sorted_text_object(names: list[str] | tuple[str, ...], integers: tuple[str, ...] = ()) -> Column:
+    """A JSON object of the non-NULL text columns ``names``, keys sorted; those in ``integers`` are numbers when all digits.
+
+    Special characters are looked for once in all columns together, and only rows that have some are escaped.
+    """
+    def values(string) -> dict[str, Column]:
+        return {n: F.when(F.col(n).isNotNull(), json_integer_or_string(F.col(n), string) if n in integers else string(F.col(n))) for n in names}
+
+    return F.when(F.concat_ws("", *names).rlike(_SPECIAL), sorted_object(values(json_string))).otherwise(_object_text(values(_quoted)))
 
 
 def sha256_hex(text: Column) -> Column:

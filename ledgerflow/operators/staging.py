@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerflow.functions.jsontext import json_integer_or_string, json_string, sha256_hex, sorted_object
+from ledgerflow.functions.jsontext import sha256_hex, sorted_text_object
 from ledgerflow.functions.timetext import leading_date, local_datetime
 from ledgerflow.sources.crm import crm_records, first_deliveries
 from ledgerflow.sources.tables import EVENT_FIELDS
@@ -162,11 +162,7 @@ def event_record_json(df: DataFrame | None = None) -> Column:
     ``usage_count`` is a number when it is all digits, else a string; every
     other field is a string.
     """
-    fields = {}
-    for name in EVENT_FIELDS:
-        value = json_integer_or_string(F.col(name)) if name == "usage_count" else json_string(F.col(name))
-        fields[name] = F.when(F.col(name).isNotNull(), value)
-    return sorted_object(fields, skip_nulls=True)
+    return sorted_text_object(EVENT_FIELDS, integers=("usage_count",))
 
 
 def event_record_hash() -> Column:

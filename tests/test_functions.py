@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimals import exact_mean, ratio, ratio0
 from ledgerflow.functions.jsonrecords import json_text, read_json
-from ledgerflow.functions.jsontext import json_string, merged_object, python_datetime_text
+from ledgerflow.functions.jsontext import json_string, merged_object, python_datetime_text, sorted_text_object
 from ledgerflow.functions.timetext import leading_date, local_datetime, month_spine
 
 
@@ -97,3 +97,12 @@ def test_month_spine_has_no_gaps_and_empty_gives_nothing(spark):
     months = [str(r[0]) for r in month_spine(df, "t").orderBy("metric_month").collect()]
     assert months == ["2025-11-01", "2025-12-01", "2026-01-01", "2026-02-01"]
     assert month_spine(df.where("t is null"), "t").count() == 0
+
+
+def test_object_of_text_columns_equals_python_json(spark):
+    # Made-up texts: plain ones, and ones with quotes, backslashes and control characters.
+    rows = [("a", "007", "x"), ('say "hi"', "12", None), ("back\\slash \\u000B", "1x", "tab\t\x0b"), (None, None, "é"), (None, None, None), ("", "0", "\x1f")]
+    df = spark.createDataFrame(rows, "z string, n string, b string")
+    got = [r[0] for r in df.select(sorted_text_object(["z", "n", "b"], integers=("n",))).collect()]
+    want = [{k: int(v) if k == "n" and v.isdigit() else v for k, v in zip("znb", row) if v is not None} for row in rows]
+    assert got == [json.dumps(record, sort_keys=True, ensure_ascii=False) for record in want]
