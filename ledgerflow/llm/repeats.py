@@ -31,6 +31,8 @@ _GRAM = 16
 PART_BYTES = 2 << 20
 #: Most text around one anchor that a shard takes.
 ANCHOR_BYTES = 8 * PART_BYTES
+#: Shards for every shuffle partition of the session: a task holds the text of its shards whole, so they are kept small.
+SHARDS_PER_PARTITION = 4
 
 
 def _loads(data: np.ndarray, order: str = "<") -> np.ndarray:
@@ -339,6 +341,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, anchor_bytes: int = ANCHO
     The result does not depend on ``anchor_bytes``, the most text around one anchor that is compared in one place.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS_PER_PARTITION * buckets
     # Both joins below deal the same rows out by the same key, so Spark shuffles the texts once.
     named = docs.select("doc_id", "text").where("doc_id is not null")
     row = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text"
@@ -349,8 +352,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, anchor_bytes: int = ANCHO
     crowded = np.frombuffer(b"".join(bytes(row.anchors) for row in shared.where("bucket < 0").select("anchors").collect()), np.uint32)
     shared = shared.where("bucket >= 0").repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_document_anchors, "doc_id long, anchors binary")
     sent = named.join(shared, "doc_id").select(*row, "anchors").mapInArrow(
-        _stretch_rows(length, buckets, crowded), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
-    spans = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shards(length), "doc_id long, key long, spans binary")
+        _stretch_rows(length, shards, crowded), "bucket long, doc_id long, key long, spans binary, stretches binary, text binary")
+    spans = sent.repartition(shards, "bucket").sortWithinPartitions("bucket").mapInArrow(_shards(length), "doc_id long, key long, spans binary")
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("key", "spans")).alias("spans"))
     marked = named.join(spans, "doc_id", "left").select(*row, "spans")
     nameless = docs.where("doc_id is null").select(*row, F.lit(None).cast(marked.schema["spans"].dataType).alias("spans"))

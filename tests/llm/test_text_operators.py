@@ -113,6 +113,12 @@ def test_repeats_equal_brute_force(docs, empty, anchor_bytes):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_shards_of_repeats_are_smaller_than_shuffle_partitions(spark, docs, capsys):
+    repeats.remove_repeats(docs).explain()
+    dealt = {int(n) for n in re.findall(r"hashpartitioning\(bucket#\d+L?, (\d+)\)", capsys.readouterr().out)}
+    assert max(dealt) == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_common_phrase_does_not_fill_one_shard():
     """Made-up texts that share one phrase, each with other letters around it."""
     draw = np.random.default_rng(3)
