@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 import uuid
 
@@ -12,7 +13,7 @@ from ledgerflow.jobs.history import SUBSCRIPTION_COLUMNS, apply_extract, rebuild
 from ledgerflow.operators import history as hx
 from ledgerflow.operators.staging import stage_product_events_with_lineage
 from ledgerflow.plans.event_fact import EventFact
-from ledgerflow.plans.versioned import VersionedTable
+from ledgerflow.plans.versioned import PartitionedFact, VersionedTable
 from ledgerflow.session import new_run_path
 from ledgerflow.sources.landing import RawRecordTable, load_audit, load_raw
 from ledgerflow.sources.ndjson import read_ndjson
@@ -72,6 +73,16 @@ def test_staged_events_are_dealt_out_before_they_are_compared(spark):
         assert staged.count() == 1
 
 
+def test_numbering_ndjson_lines_does_not_shuffle_them(spark, tmp_path):
+    (tmp_path / "a.ndjson").write_text('{"event_id": "a"}\n')
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in read_ndjson(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 SUBS = ("extracted_at timestamp_ntz, subscription_id string, account_id string, plan_id string, subscription_status string, "
         "started_at timestamp_ntz, ended_at timestamp_ntz, cancelled_at timestamp_ntz, updated_at timestamp_ntz")
 
