@@ -192,6 +192,23 @@ def type_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+#: Stored size of the events that a task compares, about 250,000 rows of well compressed files.
+SHARE_BYTES = 4 << 20
+#: Most shares, unless the session has more shuffle partitions. With more than 200, Spark sorts whole input splits in memory to deal them out.
+MOST_SHARES = 200
+
+
+def _deal_out(events: DataFrame) -> DataFrame:
+    """Bring equal events together, in a number of shares that grows with the input, so that their size does not."""
+    spark = events.sparkSession
+    size = int(events._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    shares = min(size // SHARE_BYTES + 1, max(MOST_SHARES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    # Spark sets the number for small inputs, and for rows that do not come from files, whose size it does not know.
+    if shares <= spark.sparkContext.defaultParallelism or size > 1 << 50:
+        return events.repartition(*EVENT_FIELDS)
+    return events.repartition(shares, *EVENT_FIELDS)
+
+
 def stage_product_events(events: DataFrame) -> DataFrame:
     """Distinct landed events over their 13 fields, typed, with ``record_hash``.
 
@@ -199,7 +216,7 @@ def stage_product_events(events: DataFrame) -> DataFrame:
     content stays as two rows. Rows are dealt out before they are compared, so
     a task holds those of its share, not those of a whole input split.
     """
-    distinct = events.select(*EVENT_FIELDS).repartition(*EVENT_FIELDS).distinct()
+    distinct = _deal_out(events).select(*EVENT_FIELDS).distinct()
     return type_events(distinct)
 
 
@@ -210,5 +227,5 @@ def stage_product_events_with_lineage(events: DataFrame) -> DataFrame:
     ``min_by`` inside the same aggregate that removes the re-sends.
     """
     first = F.min_by("source_file", F.struct("source_file", "line_number")).alias("source_file_path")
-    distinct = events.repartition(*EVENT_FIELDS).groupBy(*EVENT_FIELDS).agg(first)
+    distinct = _deal_out(events).groupBy(*EVENT_FIELDS).agg(first)
     return type_events(distinct, keep=["source_file_path"])

@@ -73,6 +73,16 @@ def test_staged_events_are_dealt_out_before_they_are_compared(spark):
         assert staged.count() == 1
 
 
+def test_shares_of_staged_events_grow_in_number_not_in_size(spark, monkeypatch):
+    from ledgerflow.operators import staging
+    events = read_table(spark, data_dir("sf0.001"), "product_events")
+    size = os.path.getsize(data_dir("sf0.001/product_events.parquet"))
+    monkeypatch.setattr(staging, "SHARE_BYTES", size // 50)
+    for staged in (staging.stage_product_events(events), stage_product_events_with_lineage(events)):
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        assert int(re.search(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan).group(1)) in (50, 51)
+
+
 def test_numbering_ndjson_lines_does_not_shuffle_them(spark, tmp_path):
     (tmp_path / "a.ndjson").write_text('{"event_id": "a"}\n')
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
