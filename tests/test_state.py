@@ -73,16 +73,31 @@ def test_staged_events_are_dealt_out_before_they_are_compared(spark):
         assert staged.count() == 1
 
 
-def test_shares_of_staged_events_grow_in_number_not_in_size(spark, monkeypatch):
+def test_shares_of_staged_events_grow_in_number_not_in_size(spark, monkeypatch, tmp_path):
     from ledgerflow.operators import staging
-    events = read_table(spark, data_dir("sf0.001"), "product_events")
-    size = os.path.getsize(data_dir("sf0.001/product_events.parquet"))
+    spark.createDataFrame([_event(f"e{i}", "2026-01-01T10:00:00Z", line=i) for i in range(500)], EV).coalesce(1).write.parquet(f"{tmp_path}/events")
+    events = spark.read.schema(EV).parquet(f"{tmp_path}/events")
+    size = sum(file.stat().st_size for file in (tmp_path / "events").glob("part-*"))
     monkeypatch.setattr(staging, "SHARE_BYTES", size // 50)
     for staged in (staging.stage_product_events(events), stage_product_events_with_lineage(events)):
         plan = staged._jdf.queryExecution().executedPlan().toString()
         assert int(re.search(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan).group(1)) in (50, 51)
 
 
+def test_later_runs_read_only_events_after_the_mark(spark, monkeypatch):
+    plans = []
+    prepare = PartitionedFact.prepare
+    monkeypatch.setattr(PartitionedFact, "prepare", lambda self, rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or prepare(self, rows))
+    events = spark.createDataFrame([_event("e1", "2026-01-01T10:00:00Z"), _event("e2", "2026-01-02T10:00:00Z")], EV)
+    fact = EventFact(spark, new_run_path(spark, "test_mark"))
+    fact.apply_increment(stage_product_events_with_lineage(events.limit(1)), "run-1")
+    plans.clear()
+    fact.apply_increment(stage_product_events_with_lineage(events), "run-2")
+    # Plans list the last step first: the events are filtered before they are dealt out.
+    assert "2026-01-01 10:00:00" in plans[0][plans[0].index("RepartitionByExpression"):]
+    assert sorted(r.event_id for r in fact.current().collect()) == ["e1", "e2"]
+
+
 def test_numbering_ndjson_lines_does_not_shuffle_them(spark, tmp_path):
     (tmp_path / "a.ndjson").write_text('{"event_id": "a"}\n')
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
